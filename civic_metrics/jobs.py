@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.plans import enforcement, measures, permits
+from civic_metrics.plans import analyses, enforcement, measures, permits, quality
 from civic_metrics.sources.tables import Tables
 
 DEFAULT_START = measures.DEFAULT_START
@@ -129,3 +129,188 @@ def kpi_days_to_approve(spark: SparkSession, folder: str, as_of=None,
     if export:
         export_records_csv(records, output_path(spark, f"{measures.APPROVAL_TAGS['index']}_{as_of}"))
     return measures.days_to_approve(records)
+
+
+# ---------------------------------------------------------------------------------------------
+# Monthly building blocks and variants
+# ---------------------------------------------------------------------------------------------
+
+def monthly_inspection_counts(spark: SparkSession, folder: str, start=None,
+                              as_of=None) -> DataFrame:
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    return measures.monthly_inspection_counts(t.cases, t.inspections, t.case_events, start, as_of)
+
+
+def monthly_compliance_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.monthly_compliance_counts(_hearings(Tables(spark, folder)))
+
+
+def kpi_reset_percent(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.reset_percent(_initial_summary(Tables(spark, folder)), measures.RESET_REASONS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Code-enforcement analyses
+# ---------------------------------------------------------------------------------------------
+
+def first_inspection_age_by_division(spark: SparkSession, folder: str, start=None,
+                                     as_of=None) -> DataFrame:
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    return analyses.first_inspection_age_by_division(t.cases, t.inspections, start, as_of)
+
+
+def first_inspection_age_quantiles(spark: SparkSession, folder: str, start=None,
+                                   as_of=None) -> DataFrame:
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    return analyses.first_inspection_age_quantiles(t.cases, t.inspections, start, as_of)
+
+
+def first_inspection_age_median(spark: SparkSession, folder: str, start=None,
+                                as_of=None) -> DataFrame:
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    return analyses.first_inspection_age_median(t.cases, t.inspections, start, as_of)
+
+
+def first_inspection_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.first_inspection_per_case(t.cases, t.inspections)
+
+
+def inspections_per_case_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.inspections_per_case_distribution(t.cases, t.inspections)
+
+
+def open_case_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    _, as_of = window(spark, None, as_of)
+    return analyses.open_case_backlog(Tables(spark, folder).cases, as_of)
+
+
+def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.case_timeline(t.cases, t.inspections, t.case_events, t.event_types)
+
+
+def top_locations_by_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.top_locations_by_cases(Tables(spark, folder).cases)
+
+
+def inspection_result_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.inspection_result_mix(t.cases, t.case_grid)
+
+
+def latest_hearing_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.latest_hearing_per_case(t.case_events, t.event_types)
+
+
+def previous_hearing_asof(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.previous_hearing_asof(t.case_events, t.event_types)
+
+
+def hearing_is_initial(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.hearing_is_initial(t.case_events, t.event_types)
+
+
+def hearing_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.hearing_gap_quantiles(t.case_events, t.event_types)
+
+
+def _records(t: Tables) -> DataFrame:
+    return enforcement.hearing_records(t.cases, t.case_grid, t.case_events, t.event_types)
+
+
+def days_to_hearing_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.days_to_hearing_by_quarter(_records(Tables(spark, folder)))
+
+
+def hearings_by_council_district(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.hearings_by_council_district(_records(Tables(spark, folder)))
+
+
+def approx_distinct_cases_at_hearing(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.approx_distinct_cases_at_hearing(_records(Tables(spark, folder)))
+
+
+def reset_chain_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.reset_chain_per_case(_records(Tables(spark, folder)))
+
+
+def compliance_rate_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.compliance_rate_by_district(_records(Tables(spark, folder)))
+
+
+def hearing_calendar_load(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.hearing_calendar_load(_records(Tables(spark, folder)))
+
+
+def hearing_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.hearing_time_profile(_records(Tables(spark, folder)))
+
+
+def days_filed_to_first_hearing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyses.days_filed_to_first_hearing(_hearings(t), t.cases)
+
+
+def distinct_cases_at_hearing(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.distinct_cases_at_hearing(_initial_summary(Tables(spark, folder)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Permit analyses
+# ---------------------------------------------------------------------------------------------
+
+def permits_without_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return permits.permits_without_meetings(t.permits, t.permit_events, t.permit_meetings)
+
+
+def permit_days_to_approve_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return permits.permit_days_to_approve_by_type(dataset_staff_permits(spark, folder))
+
+
+def permit_exclusion_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return permits.permit_exclusion_breakdown(t.permits, t.permit_grid, t.permit_events,
+                                              t.permit_meetings)
+
+
+def staff_approval_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return permits.staff_approval_share(t.permits, t.permit_grid, t.permit_events,
+                                        t.permit_meetings)
+
+
+def permit_expiry_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    _, as_of = window(spark, None, as_of)
+    t = Tables(spark, folder)
+    return permits.permit_expiry_backlog(t.permits, t.permit_grid, as_of)
+
+
+# ---------------------------------------------------------------------------------------------
+# Source checks
+# ---------------------------------------------------------------------------------------------
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.data_quality_summary(t.cases, t.inspections, t.case_events, t.event_types,
+                                        t.case_grid, t.permits, t.permit_grid, t.permit_events)
+
+
+def test_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.test_record_audit(t.cases, t.permits)
+
+
+def judgment_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.judgment_label_audit(t.case_events, t.event_types)

@@ -69,3 +69,96 @@ def dataset_staff_permits(permits: DataFrame, permit_grid: DataFrame, permit_eve
 def approved_records(staff_permits: DataFrame) -> DataFrame:
     """The cleaned records behind the approval measure: non-negative days only."""
     return staff_permits.where(F.col("daystoapprove") >= 0)
+
+
+# ---------------------------------------------------------------------------------------------
+# Permit analyses
+# ---------------------------------------------------------------------------------------------
+
+def permits_without_meetings(permits: DataFrame, permit_events: DataFrame,
+                             permit_meetings: DataFrame) -> DataFrame:
+    """All permits (deleted or not) never reviewed in a live meeting or returned for revision."""
+    return without_review(permits.select("permit_id"), permit_events, permit_meetings)
+
+
+def staff_permit_rows(permits: DataFrame, permit_grid: DataFrame, permit_events: DataFrame,
+                      permit_meetings: DataFrame) -> DataFrame:
+    """Staff-approved permit rows keeping ``permit_id`` and the days to approve."""
+    candidates = without_review(historic_permits(permits, permit_grid), permit_events,
+                                permit_meetings)
+    return candidates.join(issue_events(permit_events), "permit_id").select(
+        "permit_id", "type", "issue_date",
+        days_between("filed_at", "issue_date").alias("daystoapprove"))
+
+
+def permit_days_to_approve_by_type(staff_permits: DataFrame) -> DataFrame:
+    from civic_metrics.functions.periods import quarter_label
+    rows = approved_records(staff_permits)
+    return rows.groupBy("type", quarter_label("issuedate").alias("yearqtr")).agg(
+        F.count(F.lit(1)).alias("permits"), F.avg("daystoapprove").alias("avg_days"),
+        F.max("daystoapprove").alias("max_days"))
+
+
+# Reasons a historic-district permit leaves the approval measure, in the order they are tested.
+EXCLUSION_REASONS = ["deleted", "test record", "meeting", "returned", "not issued",
+                     "negative days", "kept"]
+
+
+def permit_exclusion_breakdown(permits: DataFrame, permit_grid: DataFrame,
+                               permit_events: DataFrame, permit_meetings: DataFrame) -> DataFrame:
+    """Distinct historic-district permits by the first approval rule they fail.
+
+    Meeting, revision and issue facts are stacked and reduced to one flag row per permit in a
+    single aggregation, then joined to the permits once.
+    """
+    meetings = permit_meetings.where(F.col("is_deleted") == 0).select(
+        "permit_id", F.lit(True).alias("meeting"), F.lit(False).alias("returned"),
+        F.lit(False).alias("issued"))
+    live_events = permit_events.where(F.col("is_deleted") == 0)
+    events = live_events.select(
+        "permit_id", F.lit(False).alias("meeting"),
+        equals_ci("event_name", RETURNED_EVENT).alias("returned"),
+        (equals_ci("event_name", ISSUED_EVENT) & (F.col("is_complete") == 1)).alias("issued"))
+    flags = meetings.unionByName(events).groupBy("permit_id").agg(
+        *[F.max(c).alias(c) for c in ("meeting", "returned", "issued")])
+    grid = permit_grid.where(equals_ci("division", HISTORIC_DIVISION)).select(
+        "permit_id", "issue_date")
+    rows = permits.select("permit_id", "is_deleted", "descr", "filed_at").join(
+        grid, "permit_id").join(flags, "permit_id", "left")
+    days = days_between("filed_at", "issue_date")
+    no = F.lit(False)
+    reason = (F.when(F.col("is_deleted") == 1, "deleted")
+              .when(F.coalesce(~not_test_record("descr", TEST_PATTERN), F.lit(True)), "test record")
+              .when(F.coalesce("meeting", no), "meeting")
+              .when(F.coalesce("returned", no), "returned")
+              .when(~F.coalesce("issued", no), "not issued")
+              .when(F.coalesce(days < 0, F.lit(True)), "negative days")
+              .otherwise("kept"))
+    return rows.groupBy(reason.alias("reason")).agg(
+        F.countDistinct("permit_id").alias("permits"))
+
+
+def staff_approval_share(permits: DataFrame, permit_grid: DataFrame, permit_events: DataFrame,
+                         permit_meetings: DataFrame) -> DataFrame:
+    from civic_metrics.functions.periods import quarter_label
+    base = historic_permits(permits, permit_grid).select("permit_id", "issue_date")
+    issued_ids = issue_events(permit_events).select("permit_id")
+    issued = base.join(issued_ids, "permit_id", "left_semi")
+    staff = staff_permit_rows(permits, permit_grid, permit_events, permit_meetings).select(
+        "permit_id").distinct().withColumn("_staff", F.lit(True))
+    rows = issued.join(staff, "permit_id", "left")
+    agg = rows.groupBy(quarter_label("issue_date").alias("yearqtr")).agg(
+        F.count(F.lit(1)).alias("issued"),
+        F.count_if(F.coalesce("_staff", F.lit(False))).alias("staff_approved"))
+    return agg.withColumn("share", F.col("staff_approved") / F.col("issued"))
+
+
+def permit_expiry_backlog(permits: DataFrame, permit_grid: DataFrame, as_of) -> DataFrame:
+    from civic_metrics.functions.periods import as_date, date_lit, quarter_label
+    open_permits = permits.where(
+        (F.col("is_deleted") == 0) & (F.col("is_closed") == 0) & F.col("expires_at").isNotNull()
+        & (as_date("expires_at") < date_lit(as_of)))
+    grid = permit_grid.where(equals_ci("division", HISTORIC_DIVISION)).select("permit_id")
+    rows = open_permits.join(grid, "permit_id", "left_semi")
+    return rows.groupBy(quarter_label("expires_at").alias("yearqtr")).agg(
+        F.count(F.lit(1)).alias("permits"))
