@@ -314,3 +314,161 @@ def test_record_audit(spark: SparkSession, folder: str) -> DataFrame:
 def judgment_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.judgment_label_audit(t.case_events, t.event_types)
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs that write
+# ---------------------------------------------------------------------------------------------
+
+def _out(spark: SparkSession, *parts: str) -> str:
+    from civic_metrics.session import output_path
+    return output_path(spark, *parts)
+
+
+def export_staff_permits_csv(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Export the cleaned staff-approved permit records to ``19-1_<as_of>`` and read them back."""
+    from civic_metrics.sources.sinks import export_records_csv, read_records_csv
+
+    _, as_of = window(spark, None, as_of)
+    t = Tables(spark, folder)
+    records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
+                                              t.permit_meetings)
+    target = _out(spark, f"{measures.APPROVAL_TAGS['index']}_{as_of}")
+    export_records_csv(records, target)
+    return read_records_csv(spark, target, records.schema)
+
+
+def publish_measures(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """Compute all measures, publish them partitioned by index, export the approval records."""
+    from civic_metrics.plans import publish
+    from civic_metrics.sources.sinks import export_records_csv
+
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
+                                              t.permit_meetings)
+    export_records_csv(records, _out(spark, f"{measures.APPROVAL_TAGS['index']}_{as_of}"))
+    table = publish.measure_table(t, start, as_of, records)
+    return publish.publish(spark, table, _out(spark, "measures"))
+
+
+def refresh_measures_incremental(spark: SparkSession, folder: str, start=None,
+                                 as_of=None) -> DataFrame:
+    """Bring the published measure table up to date, rewriting only indexes that changed."""
+    from civic_metrics.plans import publish
+
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
+                                              t.permit_meetings)
+    table = publish.measure_table(t, start, as_of, records)
+    return publish.refresh(spark, table, _out(spark, "measures"))
+
+
+def _measure_rows(spark: SparkSession, folder: str, start, as_of) -> DataFrame:
+    from civic_metrics.plans import publish
+
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
+                                              t.permit_meetings)
+    return publish.measure_table(t, start, as_of, records)
+
+
+def measures_quarter_change(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    from civic_metrics.plans import publish
+    return publish.quarter_change(_measure_rows(spark, folder, start, as_of))
+
+
+def measures_trailing_year(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    from civic_metrics.plans import publish
+    return publish.trailing_year(_measure_rows(spark, folder, start, as_of))
+
+
+def dedupe_case_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the case-event extract without exact repeats (with a copy count) and read it back."""
+    from civic_metrics.operators.dedupe import count_copies
+    from civic_metrics.sources.sinks import write_table
+
+    target = _out(spark, "case_events_deduplicated")
+    write_table(count_copies(Tables(spark, folder).case_events), target)
+    return spark.read.parquet(target)
+
+
+def dedupe_permit_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the permit-event extract without exact repeats (with a copy count) and read it back."""
+    from civic_metrics.operators.dedupe import count_copies
+    from civic_metrics.sources.sinks import write_table
+
+    target = _out(spark, "permit_events_deduplicated")
+    write_table(count_copies(Tables(spark, folder).permit_events), target)
+    return spark.read.parquet(target)
+
+
+def quarantine_case_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Split distinct case events into the validated table and the quarantine table."""
+    from pyspark import StorageLevel
+
+    from civic_metrics.sources.sinks import write_table
+
+    t = Tables(spark, folder)
+    classified = quality.classify_case_events(t.case_events, t.cases, t.inspections,
+                                              t.event_types).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(classified.where("reason IS NULL").drop("reason"),
+                    _out(spark, "case_events_validated"))
+        write_table(classified.where("reason IS NOT NULL").select(
+            *t.case_events.columns, "reason"), _out(spark, "case_events_quarantined"))
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(_out(spark, "case_events_quarantined")).select("event_id", "reason")
+
+
+def ingest_demolitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the published demolition list and write it as a table."""
+    from civic_metrics.schemas import DEMOLITIONS
+    from civic_metrics.sources.open_data import type_demolitions
+    from civic_metrics.sources.sinks import write_table
+
+    target = _out(spark, "demolitions_typed")
+    write_table(type_demolitions(Tables(spark, folder).demolitions), target)
+    return spark.read.schema(DEMOLITIONS).parquet(target)
+
+
+def ingest_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Both hand-kept monthly series with names and types set by position."""
+    from civic_metrics.plans.ingest import monthly_series
+    from civic_metrics.sources.tables import read_table
+
+    return monthly_series(read_table(spark, folder, "demo_inspections"),
+                          read_table(spark, folder, "lien_waivers"))
+
+
+def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str | None,
+              num_partitions: int) -> DataFrame:
+    from civic_metrics.plans.ingest import snapshot_tables
+    from civic_metrics.schemas import SOURCE_TABLES
+    from civic_metrics.sources.jdbc import read_jdbc_table
+    from civic_metrics.sources.tables import table_path
+
+    if jdbc_url:
+        def read(name):
+            return read_jdbc_table(spark, jdbc_url, name, SOURCE_TABLES[name][1], num_partitions)
+    else:
+        def read(name):
+            return spark.read.parquet(table_path(folder, name))
+    return snapshot_tables(spark, read, names, _out(spark, "snapshots"))
+
+
+def ingest_enforcement_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
+                                num_partitions: int = 8) -> DataFrame:
+    """Snapshot the code-enforcement tables (from ``jdbc_url`` when given, else from ``folder``)."""
+    from civic_metrics.schemas import ENFORCEMENT_TABLES
+    return _snapshot(spark, folder, ENFORCEMENT_TABLES, jdbc_url, num_partitions)
+
+
+def ingest_permit_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
+                           num_partitions: int = 8) -> DataFrame:
+    """Snapshot the historic-district permit tables (from ``jdbc_url`` when given, else ``folder``)."""
+    from civic_metrics.schemas import PERMIT_TABLES
+    return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions)

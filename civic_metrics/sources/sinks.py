@@ -3,33 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # How exported CSV files spell a missing value.
 CSV_NULL = "NA"
+_CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "quote": '"', "escape": '"'}
 
 
 def export_records_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as CSV part files with a header into ``folder``, replacing earlier files.
 
     NULL is written as ``NA``; fields holding the delimiter or quotes are quoted with quotes
-    doubled (RFC 4180). No row-number column is added.
+    doubled. Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` with a fraction only when present,
+    so the files read back to the same values. No row-number column is added.
     """
-    (df.write.mode("overwrite")
-     .option("header", True)
-     .option("nullValue", CSV_NULL)
-     .option("quote", '"')
-     .option("escape", '"')
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .csv(folder))
-
-
-def read_records_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read an export written by ``export_records_csv`` back under ``schema``."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("nullValue", CSV_NULL)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("mode", "FAILFAST")
+    cols = [F.col(f.name).cast("string").alias(f.name)
+            if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(f.name)
+            for f in df.schema.fields]
+    df.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+
+
+def read_records_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read an export written by ``export_records_csv`` back under ``schema``, failing on bad rows."""
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
             .csv(folder))
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a Parquet table. With partitions, only the partitions present in ``df`` are replaced;
+    without, the whole table is replaced."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.parquet(path)
