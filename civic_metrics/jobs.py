@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.plans import analyses, enforcement, measures, permits, quality
 from civic_metrics.sources.tables import Tables
+from civic_metrics.streaming.jobs import (
+    stream_case_event_ingest, stream_initial_hearings, stream_monthly_inspections,
+    stream_permit_issuance)
 
 DEFAULT_START = measures.DEFAULT_START
 DEFAULT_AS_OF = dt.date(2016, 6, 30)
@@ -472,3 +475,7 @@ def ingest_permit_snapshot(spark: SparkSession, folder: str, jdbc_url: str | Non
     """Snapshot the historic-district permit tables (from ``jdbc_url`` when given, else ``folder``)."""
     from civic_metrics.schemas import PERMIT_TABLES
     return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions)
+
+
+STREAMING_JOBS = [stream_case_event_ingest, stream_initial_hearings, stream_monthly_inspections,
+                  stream_permit_issuance]

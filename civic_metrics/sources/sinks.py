@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 # How exported CSV files spell a missing value.
 CSV_NULL = "NA"
-_CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "quote": '"', "escape": '"'}
+# Text is kept exactly: Spark's CSV writer would otherwise trim leading and trailing white space.
+_CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "quote": '"', "escape": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_records_csv(df: DataFrame, folder: str) -> None:

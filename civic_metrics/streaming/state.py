@@ -1,0 +1,51 @@
+"""Per-case state of the streaming initial-hearing count.
+
+The functions here run inside Python workers. The module depends on pandas only and is pickled
+by value, so workers need no installed copy of this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+HEARING_STATE = "first_at TIMESTAMP_NTZ, at_first BIGINT, undated BIGINT"
+HEARING_DELTAS = "event_at TIMESTAMP_NTZ, delta BIGINT"
+
+
+def fold_case_hearings(key, batches, state):
+    """Fold a case's newly arrived hearings into its state and emit count corrections.
+
+    The state is the case's earliest hearing time, the number of hearings at that time and the
+    number of undated hearings; those are exactly the case's initial hearings. When a batch moves
+    the earliest time (a late, earlier hearing) the case's old initial hearings become resets:
+    their count is withdrawn from the old time and added at the new one.
+    """
+    first_at, at_first, undated = state.get if state.exists else (None, 0, 0)
+    before = (first_at, at_first, undated)
+    for pdf in batches:
+        times = pdf["event_at"]
+        undated += int(times.isna().sum())
+        dated = times.dropna()
+        if dated.empty:
+            continue
+        earliest = dated.min().to_pydatetime()
+        n = int((dated == dated.min()).sum())
+        if first_at is None or earliest < first_at:
+            first_at, at_first = earliest, n
+        elif earliest == first_at:
+            at_first += n
+    state.update((first_at, at_first, undated))
+    rows = []
+    if (first_at, at_first) != before[:2]:
+        if before[0] is not None:
+            rows.append((before[0], -before[1]))
+        rows.append((first_at, at_first))
+    if undated != before[2]:
+        rows.append((None, undated - before[2]))
+    yield pd.DataFrame(rows, columns=["event_at", "delta"]).astype({"delta": "int64"})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
