@@ -254,3 +254,32 @@ def reset_percent(summary: DataFrame, reasons: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("percent", F.lit(100.0) * F.col("matched") / F.col("count"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Properties
+# ---------------------------------------------------------------------------------------------
+
+def property_links(cases: DataFrame) -> DataFrame:
+    """``(case_id, key)`` pairs linking live cases: the address key, and the coordinate pair
+    unless it is missing or (0.0, 0.0)."""
+    live_cases = live(cases)
+    by_address = live_cases.where(F.col("location").isNotNull()).select(
+        "case_id", F.concat(F.lit("a:"), address_key("location")).alias("key"))
+    has_point = (F.col("x").isNotNull() & F.col("y").isNotNull()
+                 & ~((F.col("x") == 0.0) & (F.col("y") == 0.0)))
+    by_point = live_cases.where(has_point).select(
+        "case_id", F.concat(F.lit("p:"), F.col("x").cast("string"), F.lit(","),
+                            F.col("y").cast("string")).alias("key"))
+    return by_address.unionByName(by_point)
+
+
+def property_groups(spark, cases: DataFrame) -> DataFrame:
+    """Each live case with its property (smallest case id of its linked group) and group size."""
+    from civic_metrics.operators.components import connected_components
+
+    live_ids = live(cases).select("case_id").distinct()
+    groups = connected_components(spark, live_ids, property_links(cases), entity="case_id")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        "case_id", F.col("component").alias("property_id"), "group_size")
