@@ -29,16 +29,18 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "") -> DataFrame:
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
-                    properties: dict[str, str] | None = None) -> DataFrame:
+                    properties: dict[str, str] | None = None, quote: str = '"') -> DataFrame:
     """Read a whole table in ``num_partitions`` parallel key ranges.
 
     The key's bounds come from one aggregate query; the ranges only split the work, every row is
     read (rows outside the bounds fall into the first or last range, NULL keys into the first).
-    Timestamps without a zone are read as ``TIMESTAMP_NTZ``.
+    Timestamps without a zone are read as ``TIMESTAMP_NTZ``. ``quote`` delimits the key column
+    in the bounds query (standard double quotes by default).
     """
     props = {"preferTimestampNTZ": "true", **(properties or {})}
     bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds",
+        url, f"(SELECT MIN({quote}{key}{quote}) AS lo, MAX({quote}{key}{quote}) AS hi "
+             f"FROM {table}) bounds",
         properties=props).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
