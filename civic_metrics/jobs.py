@@ -484,3 +484,28 @@ STREAMING_JOBS = [stream_case_event_ingest, stream_initial_hearings, stream_mont
 def property_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group live cases into properties linked by address or coordinates."""
     return analyses.property_groups(spark, Tables(spark, folder).cases)
+
+
+def kpi_voluntary_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of closed historic-district cases brought into compliance by their owners."""
+    t = Tables(spark, folder)
+    return measures.voluntary_compliance(t.cases, t.case_events)
+
+
+def measure_forecast(spark: SparkSession, folder: str, start=None, as_of=None,
+                     horizon: int = 4) -> DataFrame:
+    """Linear-trend forecast of every published measure for the next quarters."""
+    from civic_metrics.plans.forecast import measure_forecast as forecast
+    return forecast(_measure_rows(spark, folder, start, as_of), horizon)
+
+
+def hearing_reset_risk_model(spark: SparkSession, folder: str, as_of=None,
+                             cutoff=None) -> DataFrame:
+    """Reset risk of initial hearings from the year before ``as_of``, learnt from earlier ones."""
+    from civic_metrics.plans import risk
+
+    _, as_of = window(spark, None, as_of)
+    cutoff = cutoff or (as_of - dt.timedelta(days=365))
+    t = Tables(spark, folder)
+    features = risk.hearing_features(_records(t), t.cases, t.inspections)
+    return risk.reset_risk(features, cutoff)
