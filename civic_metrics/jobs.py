@@ -507,5 +507,10 @@ def hearing_reset_risk_model(spark: SparkSession, folder: str, as_of=None,
     _, as_of = window(spark, None, as_of)
     cutoff = cutoff or (as_of - dt.timedelta(days=365))
     t = Tables(spark, folder)
-    features = risk.hearing_features(_records(t), t.cases, t.inspections)
+    from civic_metrics.session import checkpoint_dir
+
+    # Fitting passes over the features several times; a reliable checkpoint computes them once
+    # and cuts the lineage, so a lost executor re-reads files instead of re-running the joins.
+    checkpoint_dir(spark)
+    features = risk.hearing_features(_records(t), t.cases, t.inspections).checkpoint()
     return risk.reset_risk(features, cutoff)
