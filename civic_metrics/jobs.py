@@ -514,3 +514,8 @@ def hearing_reset_risk_model(spark: SparkSession, folder: str, as_of=None,
     checkpoint_dir(spark)
     features = risk.hearing_features(_records(t), t.cases, t.inspections).checkpoint()
     return risk.reset_risk(features, cutoff)
+
+
+def demolitions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Demolitions and units demolished per month and program."""
+    return analyses.demolitions_by_month(Tables(spark, folder).demolitions)

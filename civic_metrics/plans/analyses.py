@@ -283,3 +283,17 @@ def property_groups(spark, cases: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select(
         "case_id", F.col("component").alias("property_id"), "group_size")
+
+
+# ---------------------------------------------------------------------------------------------
+# Demolitions
+# ---------------------------------------------------------------------------------------------
+
+def demolitions_by_month(demolitions_raw: DataFrame) -> DataFrame:
+    """Demolitions and units per month of the parsed start (NULL month kept) and program."""
+    from civic_metrics.functions.aggregates import sum_or_zero
+    from civic_metrics.sources.open_data import type_demolitions
+
+    typed = type_demolitions(demolitions_raw)
+    return typed.groupBy(month_start("demolition_start").alias("month"), "program").agg(
+        F.count(F.lit(1)).alias("demolitions"), sum_or_zero("units").cast("bigint").alias("units"))
