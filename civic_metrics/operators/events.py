@@ -70,14 +70,18 @@ def previous_per_time(df: DataFrame, key: str, time: str, tiebreak: str,
 
 
 def with_previous(df: DataFrame, key: str, time: str, tiebreak: str, payload: list[str],
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", history: DataFrame | None = None) -> DataFrame:
     """Attach the latest strictly earlier row of the same ``key`` (backward strict as-of join).
 
     Rows with a NULL ``time`` get no predecessor and are never one. Rows tied on ``time`` are not
     each other's predecessor; among tied predecessors the largest ``tiebreak`` wins. Adds
     ``{prefix}{time}``, ``{prefix}{tiebreak}`` and ``{prefix}{p}`` for every payload column.
+
+    ``history`` holds the candidate predecessors when they differ from ``df`` (by default ``df``
+    itself). It may still contain exact repeated rows: copies fall into the same (key, time)
+    group and the maximum absorbs them, so the caller can skip de-duplicating this side.
     """
-    prev = previous_per_time(df, key, time, tiebreak, payload)
+    prev = previous_per_time(df if history is None else history, key, time, tiebreak, payload)
     joined = df.join(prev, [key, time], "left")
     added = [F.col("_prev.t").alias(prefix + time), F.col("_prev.tie").alias(prefix + tiebreak)]
     added += [F.col(f"_prev.{p}").alias(prefix + p) for p in payload]
@@ -105,12 +109,20 @@ def earliest_time_groups(df: DataFrame, key: str, time: str, aggs: dict[str, Col
     maps output names to additive aggregate expressions (counts); the result has one row per key
     for its earliest dated time and one per key with undated rows, with columns
     ``key, time, *aggs``. Sum the counts over any grouping of the result.
+
+    Both parts come out of one aggregation per key over the per-(key, time) counts, so the input
+    is scanned and shuffled once.
     """
     names = list(aggs)
     per_time = df.groupBy(key, time).agg(*[expr.alias(n) for n, expr in aggs.items()])
-    dated = (per_time.where(F.col(time).isNotNull())
-             .groupBy(key)
-             .agg(F.min(F.struct(F.col(time).alias(time), *[F.col(n) for n in names])).alias("_g"))
-             .select(key, *[F.col(f"_g.{c}").alias(c) for c in [time, *names]]))
-    undated = per_time.where(F.col(time).isNull()).select(key, time, *names)
-    return dated.unionByName(undated)
+    dated = F.col(time).isNotNull()
+    per_key = per_time.groupBy(key).agg(
+        F.min(F.when(dated, F.struct(F.col(time).alias(time), *[F.col(n) for n in names])))
+        .alias("_first"),
+        *[F.sum(F.when(~dated, F.col(n))).alias(f"_undated_{n}") for n in names])
+    undated = F.when(
+        F.col(f"_undated_{names[0]}").isNotNull(),
+        F.struct(F.lit(None).cast(df.schema[time].dataType).alias(time),
+                 *[F.col(f"_undated_{n}").alias(n) for n in names]))
+    parts = F.filter(F.array(F.col("_first"), undated), lambda g: g.isNotNull())
+    return per_key.select(key, F.inline(parts))

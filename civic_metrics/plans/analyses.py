@@ -155,7 +155,9 @@ def latest_hearing_per_case(case_events, event_types) -> DataFrame:
 def previous_hearing_asof(case_events, event_types) -> DataFrame:
     hearings = hearing_events(case_events, event_types).select(
         "event_id", "case_id", "event_at", "status")
-    return with_previous(hearings, "case_id", "event_at", "event_id", ["status"]).select(
+    history = hearing_events(case_events, event_types, distinct=False)
+    return with_previous(hearings, "case_id", "event_at", "event_id", ["status"],
+                         history=history).select(
         "event_id", "case_id", "event_at", "prev_event_id", "prev_event_at", "prev_status")
 
 

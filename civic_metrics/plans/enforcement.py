@@ -44,13 +44,16 @@ def completed_inspections(inspections: DataFrame) -> DataFrame:
 
 
 def hearing_events(case_events: DataFrame, event_types: DataFrame,
-                   hearing_type: int = HEARING_TYPE) -> DataFrame:
-    """Distinct live, complete events whose type marks a hearing (all cases)."""
+                   hearing_type: int = HEARING_TYPE, distinct: bool = True) -> DataFrame:
+    """Live, complete events whose type marks a hearing (all cases), exact repeats once.
+
+    With ``distinct=False`` repeats are kept, for consumers that are insensitive to them.
+    """
     types = bounded_broadcast(
         event_types.where(F.col("type") == hearing_type).select("event_type_id"))
     events = (live(case_events).where(F.col("is_complete") == 1)
               .join(types, "event_type_id", "left_semi"))
-    return drop_repeats(events, "event_id")
+    return drop_repeats(events, "event_id") if distinct else events
 
 
 def first_inspections(cases: DataFrame, inspections: DataFrame, division: int | None = REPORTED_DIVISION,
@@ -100,14 +103,14 @@ def inspection_events(cases: DataFrame, inspections: DataFrame, case_events: Dat
 
 
 def hearings_of_reported_cases(cases: DataFrame, case_grid: DataFrame, case_events: DataFrame,
-                               event_types: DataFrame) -> DataFrame:
-    """Distinct hearings of live reported cases that have a case summary row.
+                               event_types: DataFrame, distinct: bool = True) -> DataFrame:
+    """Hearings of live reported cases that have a case summary row, exact repeats once.
 
     Columns: ``event_id, case_id, event_at, status``. No test-record filter applies to hearings.
     """
     eligible = (reported_cases(cases).select("case_id")
                 .join(case_grid.select("case_id"), "case_id", "left_semi"))
-    hearings = hearing_events(case_events, event_types).select(
+    hearings = hearing_events(case_events, event_types, distinct=distinct).select(
         "event_id", "case_id", "event_at", "status")
     return hearings.join(eligible, "case_id", "left_semi")
 
@@ -121,7 +124,11 @@ def hearing_records(cases: DataFrame, case_grid: DataFrame, case_events: DataFra
     beside the published columns for downstream analyses.
     """
     hearings = hearings_of_reported_cases(cases, case_grid, case_events, event_types)
-    sequenced = with_previous(hearings, "case_id", "event_at", "event_id", ["status"])
+    # Predecessors are found among the same hearings; repeats need no removal on that side.
+    history = hearings_of_reported_cases(cases, case_grid, case_events, event_types,
+                                         distinct=False)
+    sequenced = with_previous(hearings, "case_id", "event_at", "event_id", ["status"],
+                              history=history)
     case_cols = reported_cases(cases).select(
         "case_id", "is_closed", "case_number", "location", "created_at", "x", "y")
     grid = case_grid.select("case_id", "init_inspection_at", "init_inspection_status",
