@@ -132,12 +132,21 @@ def initial_hearings_measure(summary: DataFrame) -> DataFrame:
                           F.lit(NAME_INITIAL_HEARINGS).alias("kpi_name"))
 
 
-def reset_measure(summary: DataFrame, reason_index: int, name: str) -> DataFrame:
-    """Initial hearings with one reset judgment (NULL when any judgment of the quarter is NULL),
-    beside all initial hearings. No percentage is computed."""
-    value = F.when(F.col("n_null") == 0, F.col(f"m{reason_index}"))
-    return summary.select("yearqtr", value.alias("value"), F.col("n").alias("count"),
-                          F.lit(name).alias("kpi_name"))
+def reset_measure(summary: DataFrame, reason_index: int, name: str, skip_nulls: bool = False,
+                  with_percent: bool = False) -> DataFrame:
+    """Initial hearings with one reset judgment beside all initial hearings.
+
+    By default ``value`` is NULL when any judgment of the quarter is NULL and no percentage is
+    computed, as the published measure does. ``skip_nulls`` counts NULL judgments as not
+    matching; ``with_percent`` adds ``percent = 100 * value / count``.
+    """
+    matched = F.col(f"m{reason_index}")
+    value = matched if skip_nulls else F.when(F.col("n_null") == 0, matched)
+    out = summary.select("yearqtr", value.alias("value"), F.col("n").alias("count"),
+                         F.lit(name).alias("kpi_name"))
+    if with_percent:
+        out = out.withColumn("percent", F.try_divide(F.lit(100.0) * F.col("value"), F.col("count")))
+    return out
 
 
 # ---------------------------------------------------------------------------------------------

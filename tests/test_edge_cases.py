@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civic_metrics.plans import measures, publish
-from civic_metrics.plans.enforcement import hearing_records
+from civic_metrics.plans.enforcement import hearing_records, hearings_of_reported_cases
 from tests.edge_rows import AS_OF, EXPECTED, START, build_tables
 
 
@@ -57,3 +57,13 @@ def test_full_join_variant_keeps_one_sided_months(tables):
     got = {r["yearqtr"]: r["value"] for r in full.collect()}
     # May adds its 7 demolition inspections; February 2016 keeps its one inspection.
     assert got == {"2015 Q1": 36, "2015 Q2": 15, "2016 Q1": 1}
+
+
+def test_reset_options(tables):
+    hearings = hearings_of_reported_cases(tables.cases, tables.case_grid, tables.case_events,
+                                          tables.event_types)
+    summary = measures.initial_hearing_summary(hearings)
+    skipped = {r["yearqtr"]: (r["value"], r["count"], r["percent"]) for r in measures.reset_measure(
+        summary, 0, "x", skip_nulls=True, with_percent=True).collect()}
+    assert skipped["2015 Q2"] == (1, 3, 100.0 / 3)
+    assert skipped[None] == (0, 1, 0.0)
