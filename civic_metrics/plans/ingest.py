@@ -15,19 +15,24 @@ from civic_metrics.sources.monthly import type_monthly_series
 from civic_metrics.sources.sinks import write_table
 
 
+def snapshot_path(out_dir: str, name: str) -> str:
+    return posixpath.join(out_dir, f"{name}.parquet")
+
+
 def snapshot_tables(spark: SparkSession, read: Callable[[str], DataFrame], names: list[str],
                     out_dir: str) -> DataFrame:
-    """Copy each named table into ``out_dir/<name>`` as Parquet under its declared schema.
+    """Copy each named table into ``out_dir/<name>.parquet`` under its declared schema.
 
     ``read(name)`` returns the source table (a parallel JDBC read, or files). Each table is
     checked against its declared schema before anything is written, and each snapshot replaces
-    the previous one whole, so a stopped run is restarted by running it again. Returns one row
-    per table with the number of rows in its snapshot.
+    the previous one whole, so a stopped run is restarted by running it again. The snapshot
+    folder is laid out like an extract folder, so every job can run on it. Returns one row per
+    table with the number of rows in its snapshot.
     """
     conformed = {name: conform(read(name), SOURCE_TABLES[name][0], name) for name in names}
     for name, df in conformed.items():
-        write_table(df, posixpath.join(out_dir, name))
-    counts = [spark.read.schema(SOURCE_TABLES[name][0]).parquet(posixpath.join(out_dir, name))
+        write_table(df, snapshot_path(out_dir, name))
+    counts = [spark.read.schema(SOURCE_TABLES[name][0]).parquet(snapshot_path(out_dir, name))
               .agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count")
               for name in names]

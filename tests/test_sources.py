@@ -32,9 +32,13 @@ def test_jdbc_snapshot_round_trip(spark, data_dir, tmp_path):
                                                         num_partitions=4).collect()}
     for name in schemas.ENFORCEMENT_TABLES:
         source = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-        snapshot = spark.read.parquet(str(tmp_path / "out" / "snapshots" / name))
+        snapshot = spark.read.parquet(str(tmp_path / "out" / "snapshots" / f"{name}.parquet"))
         assert counts[name] == source.count()
         assert snapshot.exceptAll(source).count() == 0 and source.exceptAll(snapshot).count() == 0
+    # The snapshot folder serves as an extract folder for the measures.
+    from_snapshot = jobs.kpi_days_to_first_inspection(spark, str(tmp_path / "out" / "snapshots"))
+    from_files = jobs.kpi_days_to_first_inspection(spark, folder)
+    assert sorted(map(tuple, from_snapshot.collect())) == sorted(map(tuple, from_files.collect()))
 
 
 def test_conform_rejects_missing_and_mistyped_columns(spark):
