@@ -10,25 +10,27 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.plans import analyses, enforcement, measures, permits, quality
-from civic_metrics.sources.tables import Tables
+from civic_metrics import reporting
+from civic_metrics.operators.dedupe import count_copies
+from civic_metrics.plans import analyses, enforcement, measures, permits, publish, quality, risk
+from civic_metrics.plans.forecast import measure_forecast as forecast
+from civic_metrics.plans.ingest import monthly_series, snapshot_tables
+from civic_metrics.schemas import DEMOLITIONS, ENFORCEMENT_TABLES, PERMIT_TABLES, SOURCE_TABLES
+from civic_metrics.session import checkpoint_dir, output_path
+from civic_metrics.sources.jdbc import read_jdbc_table
+from civic_metrics.sources.open_data import type_demolitions
+from civic_metrics.sources.sinks import export_records_csv, read_records_csv, write_table
+from civic_metrics.sources.tables import Tables, read_table, table_path
 from civic_metrics.streaming.jobs import (
     stream_case_event_ingest, stream_initial_hearings, stream_monthly_inspections,
     stream_permit_issuance)
 
-DEFAULT_START = measures.DEFAULT_START
-DEFAULT_AS_OF = dt.date(2016, 6, 30)
-
-
-def window(spark: SparkSession, start=None, as_of=None) -> tuple[dt.date, dt.date]:
-    """Resolve the reporting window (start, as_of)."""
-    if start is None:
-        start = spark.conf.get("civic_metrics.start", None) or DEFAULT_START
-    if as_of is None:
-        as_of = spark.conf.get("civic_metrics.as_of", None) or DEFAULT_AS_OF
-    return dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(as_of))
+DEFAULT_START = reporting.DEFAULT_START
+DEFAULT_AS_OF = reporting.DEFAULT_AS_OF
+window = reporting.reporting_window
 
 
 # ---------------------------------------------------------------------------------------------
@@ -122,9 +124,6 @@ def kpi_owner_compliance_all_months(spark: SparkSession, folder: str) -> DataFra
 def kpi_days_to_approve(spark: SparkSession, folder: str, as_of=None,
                         export: bool = True) -> DataFrame:
     """The approval measure; also exports its cleaned records as the dated CSV."""
-    from civic_metrics.sources.sinks import export_records_csv
-    from civic_metrics.session import output_path
-
     _, as_of = window(spark, None, as_of)
     t = Tables(spark, folder)
     records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
@@ -324,14 +323,11 @@ def judgment_label_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def _out(spark: SparkSession, *parts: str) -> str:
-    from civic_metrics.session import output_path
     return output_path(spark, *parts)
 
 
 def export_staff_permits_csv(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Export the cleaned staff-approved permit records to ``19-1_<as_of>`` and read them back."""
-    from civic_metrics.sources.sinks import export_records_csv, read_records_csv
-
     _, as_of = window(spark, None, as_of)
     t = Tables(spark, folder)
     records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
@@ -343,9 +339,6 @@ def export_staff_permits_csv(spark: SparkSession, folder: str, as_of=None) -> Da
 
 def publish_measures(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
     """Compute all measures, publish them partitioned by index, export the approval records."""
-    from civic_metrics.plans import publish
-    from civic_metrics.sources.sinks import export_records_csv
-
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
@@ -358,19 +351,11 @@ def publish_measures(spark: SparkSession, folder: str, start=None, as_of=None) -
 def refresh_measures_incremental(spark: SparkSession, folder: str, start=None,
                                  as_of=None) -> DataFrame:
     """Bring the published measure table up to date, rewriting only indexes that changed."""
-    from civic_metrics.plans import publish
-
-    start, as_of = window(spark, start, as_of)
-    t = Tables(spark, folder)
-    records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
-                                              t.permit_meetings)
-    table = publish.measure_table(t, start, as_of, records)
-    return publish.refresh(spark, table, _out(spark, "measures"))
+    return publish.refresh(spark, _measure_rows(spark, folder, start, as_of),
+                           _out(spark, "measures"))
 
 
 def _measure_rows(spark: SparkSession, folder: str, start, as_of) -> DataFrame:
-    from civic_metrics.plans import publish
-
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
@@ -379,20 +364,15 @@ def _measure_rows(spark: SparkSession, folder: str, start, as_of) -> DataFrame:
 
 
 def measures_quarter_change(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
-    from civic_metrics.plans import publish
     return publish.quarter_change(_measure_rows(spark, folder, start, as_of))
 
 
 def measures_trailing_year(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
-    from civic_metrics.plans import publish
     return publish.trailing_year(_measure_rows(spark, folder, start, as_of))
 
 
 def dedupe_case_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the case-event extract without exact repeats (with a copy count) and read it back."""
-    from civic_metrics.operators.dedupe import count_copies
-    from civic_metrics.sources.sinks import write_table
-
     target = _out(spark, "case_events_deduplicated")
     write_table(count_copies(Tables(spark, folder).case_events), target)
     return spark.read.parquet(target)
@@ -400,9 +380,6 @@ def dedupe_case_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_permit_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the permit-event extract without exact repeats (with a copy count) and read it back."""
-    from civic_metrics.operators.dedupe import count_copies
-    from civic_metrics.sources.sinks import write_table
-
     target = _out(spark, "permit_events_deduplicated")
     write_table(count_copies(Tables(spark, folder).permit_events), target)
     return spark.read.parquet(target)
@@ -410,9 +387,7 @@ def dedupe_permit_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_case_events(spark: SparkSession, folder: str) -> DataFrame:
     """Split distinct case events into the validated table and the quarantine table."""
-    from pyspark import StorageLevel
 
-    from civic_metrics.sources.sinks import write_table
 
     t = Tables(spark, folder)
     classified = quality.classify_case_events(t.case_events, t.cases, t.inspections,
@@ -429,10 +404,6 @@ def quarantine_case_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_demolitions(spark: SparkSession, folder: str) -> DataFrame:
     """Type the published demolition list and write it as a table."""
-    from civic_metrics.schemas import DEMOLITIONS
-    from civic_metrics.sources.open_data import type_demolitions
-    from civic_metrics.sources.sinks import write_table
-
     target = _out(spark, "demolitions_typed")
     write_table(type_demolitions(Tables(spark, folder).demolitions), target)
     return spark.read.schema(DEMOLITIONS).parquet(target)
@@ -440,20 +411,12 @@ def ingest_demolitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Both hand-kept monthly series with names and types set by position."""
-    from civic_metrics.plans.ingest import monthly_series
-    from civic_metrics.sources.tables import read_table
-
     return monthly_series(read_table(spark, folder, "demo_inspections"),
                           read_table(spark, folder, "lien_waivers"))
 
 
 def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str | None,
               num_partitions: int) -> DataFrame:
-    from civic_metrics.plans.ingest import snapshot_tables
-    from civic_metrics.schemas import SOURCE_TABLES
-    from civic_metrics.sources.jdbc import read_jdbc_table
-    from civic_metrics.sources.tables import table_path
-
     if jdbc_url:
         def read(name):
             return read_jdbc_table(spark, jdbc_url, name, SOURCE_TABLES[name][1], num_partitions)
@@ -466,14 +429,12 @@ def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str
 def ingest_enforcement_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
                                 num_partitions: int = 8) -> DataFrame:
     """Snapshot the code-enforcement tables (from ``jdbc_url`` when given, else from ``folder``)."""
-    from civic_metrics.schemas import ENFORCEMENT_TABLES
     return _snapshot(spark, folder, ENFORCEMENT_TABLES, jdbc_url, num_partitions)
 
 
 def ingest_permit_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
                            num_partitions: int = 8) -> DataFrame:
     """Snapshot the historic-district permit tables (from ``jdbc_url`` when given, else ``folder``)."""
-    from civic_metrics.schemas import PERMIT_TABLES
     return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions)
 
 
@@ -495,19 +456,15 @@ def kpi_voluntary_compliance(spark: SparkSession, folder: str) -> DataFrame:
 def measure_forecast(spark: SparkSession, folder: str, start=None, as_of=None,
                      horizon: int = 4) -> DataFrame:
     """Linear-trend forecast of every published measure for the next quarters."""
-    from civic_metrics.plans.forecast import measure_forecast as forecast
     return forecast(_measure_rows(spark, folder, start, as_of), horizon)
 
 
 def hearing_reset_risk_model(spark: SparkSession, folder: str, as_of=None,
                              cutoff=None) -> DataFrame:
     """Reset risk of initial hearings from the year before ``as_of``, learnt from earlier ones."""
-    from civic_metrics.plans import risk
-
     _, as_of = window(spark, None, as_of)
     cutoff = cutoff or (as_of - dt.timedelta(days=365))
     t = Tables(spark, folder)
-    from civic_metrics.session import checkpoint_dir
 
     # Fitting passes over the features several times; a reliable checkpoint computes them once
     # and cuts the lineage, so a lost executor re-reads files instead of re-running the joins.

@@ -7,11 +7,11 @@ measures fix - the reporting floor, the division, labels and patterns - are keyw
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civic_metrics import reporting
 from civic_metrics.functions.aggregates import sum_or_zero
 from civic_metrics.functions.periods import as_date, at_midnight, date_lit, month_start, quarter_label
 from civic_metrics.functions.text import TEST_PATTERN, matches_any
@@ -22,8 +22,7 @@ from civic_metrics.plans.enforcement import (
 from civic_metrics.plans.permits import approved_records, dataset_staff_permits
 from civic_metrics.sources.open_data import type_demolitions
 
-# First day counted by the date-windowed measures.
-DEFAULT_START = dt.date(2010, 1, 1)
+DEFAULT_START = reporting.DEFAULT_START
 
 # Measure labels, in measure order 6-1 to 6-7, then 19-1.
 NAME_DAYS_TO_FIRST_INSPECTION = "Avg. days to complete a new, initial inspection request"

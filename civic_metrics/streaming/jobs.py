@@ -22,6 +22,7 @@ from civic_metrics.plans.enforcement import (
     HEARING_TYPE, SPAWNED_BY_INSPECTION, completed_inspections, reported_cases)
 from civic_metrics.plans.measures import NAME_INITIAL_HEARINGS
 from civic_metrics.plans.permits import HISTORIC_DIVISION, ISSUED_EVENT
+from civic_metrics.reporting import reporting_window
 from civic_metrics.schemas import CASE_EVENTS, PERMIT_EVENTS
 from civic_metrics.session import output_path
 from civic_metrics.sources.sinks import write_table
@@ -91,9 +92,7 @@ def stream_monthly_inspections(spark: SparkSession, folder: str, start=None, as_
     stand), and counted per month by a streaming aggregation without a watermark, so late events
     of any month update it. Each batch rewrites exactly the months it changed.
     """
-    from civic_metrics.jobs import window
-
-    start, as_of = window(spark, start, as_of)
+    start, as_of = reporting_window(spark, start, as_of)
     t = Tables(spark, folder)
     home = _stream_home(spark, "monthly_inspections", events_dir or folder)
     table = posixpath.join(home, "monthly")
