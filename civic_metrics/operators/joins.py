@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civic_metrics.functions.aggregates import strict_sum
 from civic_metrics.functions.periods import quarter_label
 
 # Lookup tables and hand-kept monthly series are small; this bounds what is ever broadcast.
@@ -39,7 +40,8 @@ def add_monthly_series(monthly: DataFrame, series: DataFrame, count_col: str, am
 
     ``monthly`` has ``month`` (first day, DATE) and ``count_col``; ``series`` has ``month`` and
     ``amount_col``. With ``how="inner"`` only months on both sides survive; with ``how="full"`` a
-    month missing on one side contributes 0 for that side. Returns ``yearqtr, value``.
+    month missing on one side contributes 0 for that side. A NULL amount makes the quarter's
+    total NULL. Returns ``yearqtr, value``.
     """
     small = bounded_broadcast(series.select("month", amount_col))
     if how == "inner":
@@ -50,4 +52,5 @@ def add_monthly_series(monthly: DataFrame, series: DataFrame, count_col: str, am
         raise ValueError(f"unsupported join type {how!r}")
     combined = monthly.join(small, "month", how).select(
         quarter_label("month").alias("yearqtr"), total.cast("bigint").alias("_total"))
-    return combined.groupBy("yearqtr").agg(F.sum("_total").alias("value"))
+    # A month with a missing amount makes its quarter NULL rather than silently smaller.
+    return combined.groupBy("yearqtr").agg(strict_sum("_total").alias("value"))
