@@ -11,6 +11,7 @@ from civic_metrics.functions.periods import quarter_label_ordinal
 from civic_metrics.plans import enforcement, measures
 from civic_metrics.schemas import MEASURE_TABLE
 from civic_metrics.sources.sinks import write_table
+from civic_metrics.sources.tables import path_exists
 
 # Department and organisation of the code-enforcement measures (numbered 1 to 7 in this order).
 ENFORCEMENT_DEPT = "6"
@@ -87,7 +88,7 @@ def refresh(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     dynamic partition overwrite); unchanged indexes are not touched. Rerunning after a stop
     recomputes the same difference and converges to the same table.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return publish(spark, current, path)
     published = read_measure_table(spark, path)
     # One row per measure index at most, so the list is tiny.
@@ -97,13 +98,6 @@ def refresh(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     return read_measure_table(spark, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def quarter_change(table: DataFrame) -> DataFrame:
     """Each dated row's value beside the same index's value one calendar quarter earlier."""
     dated = table.where(F.col("yearqtr").isNotNull()).withColumn(

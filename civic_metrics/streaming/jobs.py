@@ -26,7 +26,7 @@ from civic_metrics.reporting import reporting_window
 from civic_metrics.schemas import CASE_EVENTS, PERMIT_EVENTS
 from civic_metrics.session import output_path
 from civic_metrics.sources.sinks import write_table
-from civic_metrics.sources.tables import Tables
+from civic_metrics.sources.tables import Tables, is_directory, read_or_empty, table_path
 from civic_metrics.streaming.state import HEARING_DELTAS, HEARING_STATE, fold_case_hearings
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -42,8 +42,13 @@ def read_stream(spark: SparkSession, directory: str, schema, glob: str = "*.parq
 
 
 def _source(spark, folder, table, schema, events_dir, files_per_trigger) -> DataFrame:
+    """The event stream: a landing folder when given, else the extract's table (a folder of
+    part files, or a single file in the extract folder)."""
     if events_dir:
         return read_stream(spark, events_dir, schema, "*.parquet", files_per_trigger)
+    path = table_path(folder, table)
+    if is_directory(spark, path):
+        return read_stream(spark, path, schema, "*.parquet", files_per_trigger)
     return read_stream(spark, folder, schema, f"{table}.parquet", files_per_trigger)
 
 
@@ -76,7 +81,7 @@ def stream_case_event_ingest(spark: SparkSession, folder: str, events_dir: str |
     writer = (events.dropDuplicates(["event_id"]).writeStream.format("parquet")
               .option("path", table).outputMode("append"))
     _run(writer, posixpath.join(home, "checkpoint"))
-    return spark.read.schema(CASE_EVENTS).parquet(table)
+    return read_or_empty(spark, table, CASE_EVENTS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -115,7 +120,7 @@ def stream_monthly_inspections(spark: SparkSession, folder: str, start=None, as_
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert),
          posixpath.join(home, "checkpoint"))
-    return spark.read.schema("inspections BIGINT, month DATE").parquet(table).select(
+    return read_or_empty(spark, table, "inspections BIGINT, month DATE").select(
         "month", "inspections")
 
 
@@ -153,7 +158,7 @@ def stream_initial_hearings(spark: SparkSession, folder: str, events_dir: str |
 
     _run(corrections.writeStream.outputMode("update").foreachBatch(record),
          posixpath.join(home, "checkpoint"))
-    totals = spark.read.schema("yearqtr STRING, delta BIGINT, batch_id BIGINT").parquet(table)
+    totals = read_or_empty(spark, table, "yearqtr STRING, delta BIGINT, batch_id BIGINT")
     return (totals.groupBy("yearqtr").agg(F.sum("delta").alias("value"))
             .where(F.col("value") != 0)
             .withColumn("kpi_name", F.lit(NAME_INITIAL_HEARINGS)))
@@ -199,8 +204,8 @@ def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | N
 
     _run(issued.writeStream.outputMode("append").foreachBatch(update_months),
          posixpath.join(home, "checkpoint"))
-    return spark.read.schema("issued_events BIGINT, permits BIGINT, month DATE").parquet(
-        monthly_table).select("month", "issued_events", "permits")
+    return read_or_empty(spark, monthly_table, "issued_events BIGINT, permits BIGINT, month DATE"
+                         ).select("month", "issued_events", "permits")
 
 
 __all__ = ["read_stream", "stream_case_event_ingest", "stream_monthly_inspections",

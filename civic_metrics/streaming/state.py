@@ -6,8 +6,10 @@ by value, so workers need no installed copy of this package.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -21,31 +23,40 @@ def fold_case_hearings(key, batches, state):
     The state is the case's earliest hearing time, the number of hearings at that time and the
     number of undated hearings; those are exactly the case's initial hearings. When a batch moves
     the earliest time (a late, earlier hearing) the case's old initial hearings become resets:
-    their count is withdrawn from the old time and added at the new one.
+    their count is withdrawn from the old time and added at the new one. The work per call is a
+    few NumPy reductions, since the function runs once per case and batch.
     """
     first_at, at_first, undated = state.get if state.exists else (None, 0, 0)
     before = (first_at, at_first, undated)
+    first = None if first_at is None else np.datetime64(first_at, "us")
     for pdf in batches:
-        times = pdf["event_at"]
-        undated += int(times.isna().sum())
-        dated = times.dropna()
-        if dated.empty:
+        times = pdf["event_at"].to_numpy().astype("datetime64[us]")
+        missing = np.isnat(times)
+        undated += int(missing.sum())
+        dated = times[~missing]
+        if dated.size == 0:
             continue
-        earliest = dated.min().to_pydatetime()
-        n = int((dated == dated.min()).sum())
-        if first_at is None or earliest < first_at:
-            first_at, at_first = earliest, n
-        elif earliest == first_at:
+        earliest = dated.min()
+        n = int((dated == earliest).sum())
+        if first is None or earliest < first:
+            first, at_first = earliest, n
+        elif earliest == first:
             at_first += n
+    first_at = None if first is None else first.astype(dt.datetime)
     state.update((first_at, at_first, undated))
-    rows = []
+    times_out, deltas = [], []
     if (first_at, at_first) != before[:2]:
         if before[0] is not None:
-            rows.append((before[0], -before[1]))
-        rows.append((first_at, at_first))
+            times_out.append(before[0])
+            deltas.append(-before[1])
+        times_out.append(first_at)
+        deltas.append(at_first)
     if undated != before[2]:
-        rows.append((None, undated - before[2]))
-    yield pd.DataFrame(rows, columns=["event_at", "delta"]).astype({"delta": "int64"})
+        times_out.append(None)
+        deltas.append(undated - before[2])
+    if deltas:
+        yield pd.DataFrame({"event_at": pd.to_datetime(pd.Series(times_out, dtype="object")),
+                            "delta": np.array(deltas, dtype=np.int64)})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
