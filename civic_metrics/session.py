@@ -29,6 +29,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target sizes for one task's input split and one shuffle partition after adaptive coalescing.
+SPLIT_BYTES = 256 * 1024 * 1024
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_conf(input_bytes: int, shuffle_ratio: float = 0.5) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` (compressed Parquet).
+
+    The initial shuffle partition count is sized so each partition holds about
+    ``SHUFFLE_PARTITION_BYTES`` of the expected shuffle volume (``shuffle_ratio`` of the input),
+    capped at ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces small partitions and
+    splits skewed ones at five times the median. Scan splits stay at ``SPLIT_BYTES``.
+    """
+    shuffle_bytes = max(1, int(input_bytes * shuffle_ratio))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-shuffle_bytes // SHUFFLE_PARTITION_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * SHUFFLE_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+    }
+
+
 def build_session(app_name: str = "civic_metrics", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings (and any overrides)."""

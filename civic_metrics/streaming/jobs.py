@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -189,10 +190,14 @@ def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | N
               .dropDuplicates(["permit_event_id"]))
 
     def update_months(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
-                    partition_by=["month", "batch_id"])
-        # The months of one batch are at most the months of the calendar, a small list.
-        touched = [r["month"] for r in batch.select("month").distinct().collect()]
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
+                        partition_by=["month", "batch_id"])
+            # The months of one batch are at most the months of the calendar, a small list.
+            touched = [r["month"] for r in batch.select("month").distinct().collect()]
+        finally:
+            batch.unpersist()
         if not touched:
             return
         kept = spark.read.schema(

@@ -92,3 +92,13 @@ def test_csv_export_round_trip_and_rerun(spark, tmp_path):
     text = "".join(open(os.path.join(target, f)).read() for f in os.listdir(target)
                    if f.endswith(".csv"))
     assert "NA" in text and '"a, ""quoted"" text"' in text
+
+
+def test_scale_conf_sizes_partitions():
+    from civic_metrics.session import MAX_SHUFFLE_PARTITIONS, scale_conf
+
+    small = scale_conf(10 * 1024 ** 3)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    large = scale_conf(20 * 1024 ** 4)
+    assert int(large["spark.sql.shuffle.partitions"]) == 40 * 1024
+    assert scale_conf(100 * 1024 ** 5)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
