@@ -53,10 +53,15 @@ def _source(spark, folder, table, schema, events_dir, files_per_trigger) -> Data
     return read_stream(spark, folder, schema, f"{table}.parquet", files_per_trigger)
 
 
+# Version of the checkpointed state layouts; a new layout starts new checkpoints and tables
+# instead of failing on old ones.
+STATE_LAYOUT = "v1"
+
+
 def _stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Folder holding one job's checkpoint and tables, distinct per source location."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return output_path(spark, "streams", f"{name}-{tag}")
+    return output_path(spark, "streams", f"{name}-{STATE_LAYOUT}-{tag}")
 
 
 def _run(writer, checkpoint: str) -> None:
