@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -174,6 +173,9 @@ def stream_initial_hearings(spark: SparkSession, folder: str, events_dir: str |
 # Permit issuance
 # ---------------------------------------------------------------------------------------------
 
+KEPT_ISSUES = "permit_event_id BIGINT, permit_id BIGINT, month DATE, batch_id BIGINT"
+
+
 def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Issue events and distinct issued permits per month, kept current as events arrive.
@@ -195,19 +197,16 @@ def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | N
               .dropDuplicates(["permit_event_id"]))
 
     def update_months(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
-                        partition_by=["month", "batch_id"])
-            # The months of one batch are at most the months of the calendar, a small list.
-            touched = [r["month"] for r in batch.select("month").distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not touched:
+        if batch.isEmpty():
             return
-        kept = spark.read.schema(
-            "permit_event_id BIGINT, permit_id BIGINT, month DATE, batch_id BIGINT").parquet(kept_table)
-        recount = (kept.where(F.col("month").isin(touched)).groupBy("month")
+        write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
+                    partition_by=["month", "batch_id"])
+        kept = spark.read.schema(KEPT_ISSUES).parquet(kept_table)
+        # Joining on the partition column prunes the read to the months this batch touched. Those
+        # are distinct calendar months, at most a few hundred, so broadcasting them is bounded;
+        # the broadcast is what lets Spark prune partitions at run time.
+        touched = kept.where(F.col("batch_id") == batch_id).select("month").distinct()
+        recount = (kept.join(F.broadcast(touched), "month", "left_semi").groupBy("month")
                    .agg(F.count(F.lit(1)).alias("issued_events"),
                         F.countDistinct("permit_id").alias("permits")))
         write_table(recount, monthly_table, partition_by=["month"])
