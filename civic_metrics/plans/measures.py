@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from civic_metrics import reporting
 from civic_metrics.functions.aggregates import sum_or_zero
 from civic_metrics.functions.periods import as_date, at_midnight, date_lit, month_start, quarter_label
-from civic_metrics.functions.text import TEST_PATTERN, matches_any
+from civic_metrics.functions.text import TEST_PATTERN, equals_ci, matches_any
+from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.events import earliest_time_groups
 from civic_metrics.operators.joins import add_monthly_series
 from civic_metrics.plans.enforcement import (
     first_inspections, hearings_of_reported_cases, inspection_events)
 from civic_metrics.plans.permits import approved_records, dataset_staff_permits
+from civic_metrics.sources.monthly import type_monthly_series
 from civic_metrics.sources.open_data import type_demolitions
 
 DEFAULT_START = reporting.DEFAULT_START
@@ -92,7 +94,6 @@ def monthly_inspection_counts(cases: DataFrame, inspections: DataFrame, case_eve
 
 def typed_monthly_series(series: DataFrame) -> DataFrame:
     """A hand-kept monthly series (month text, count) as ``month DATE, amount INT``."""
-    from civic_metrics.sources.monthly import type_monthly_series
     return type_monthly_series(series)
 
 
@@ -231,9 +232,6 @@ def voluntary_compliance(cases: DataFrame, case_events: DataFrame) -> DataFrame:
     case's latest live, complete closing event (NULL when it has none). ``value`` is the percent,
     ``count`` the closed cases. One aggregation over the events gives one row per case.
     """
-    from civic_metrics.functions.text import equals_ci
-    from civic_metrics.operators.dedupe import drop_repeats
-
     events = drop_repeats(case_events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
                           .select("event_id", "case_id", "event_name", "event_at", "status"),
                           "event_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.periods import days_between
+from civic_metrics.functions.periods import as_date, date_lit, days_between, quarter_label
 from civic_metrics.functions.text import TEST_PATTERN, equals_ci, not_test_record
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.joins import exclude_having
@@ -92,7 +92,6 @@ def staff_permit_rows(permits: DataFrame, permit_grid: DataFrame, permit_events:
 
 
 def permit_days_to_approve_by_type(staff_permits: DataFrame) -> DataFrame:
-    from civic_metrics.functions.periods import quarter_label
     rows = approved_records(staff_permits)
     return rows.groupBy("type", quarter_label("issuedate").alias("yearqtr")).agg(
         F.count(F.lit(1)).alias("permits"), F.avg("daystoapprove").alias("avg_days"),
@@ -140,7 +139,6 @@ def permit_exclusion_breakdown(permits: DataFrame, permit_grid: DataFrame,
 
 def staff_approval_share(permits: DataFrame, permit_grid: DataFrame, permit_events: DataFrame,
                          permit_meetings: DataFrame) -> DataFrame:
-    from civic_metrics.functions.periods import quarter_label
     base = historic_permits(permits, permit_grid).select("permit_id", "issue_date")
     issued_ids = issue_events(permit_events).select("permit_id")
     issued = base.join(issued_ids, "permit_id", "left_semi")
@@ -154,7 +152,6 @@ def staff_approval_share(permits: DataFrame, permit_grid: DataFrame, permit_even
 
 
 def permit_expiry_backlog(permits: DataFrame, permit_grid: DataFrame, as_of) -> DataFrame:
-    from civic_metrics.functions.periods import as_date, date_lit, quarter_label
     open_permits = permits.where(
         (F.col("is_deleted") == 0) & (F.col("is_closed") == 0) & F.col("expires_at").isNotNull()
         & (as_date("expires_at") < date_lit(as_of)))
