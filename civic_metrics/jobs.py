@@ -38,21 +38,29 @@ window = reporting.reporting_window
 # ---------------------------------------------------------------------------------------------
 
 def dataset_first_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported non-test cases with their first completed inspection and its age in days: the rows
+    behind measure 6-1."""
     t = Tables(spark, folder)
     return enforcement.dataset_first_inspections(t.cases, t.inspections)
 
 
 def dataset_inspection_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed inspections of reported cases, once per live event they spawned: the rows behind
+    measure 6-2."""
     t = Tables(spark, folder)
     return enforcement.inspection_events(t.cases, t.inspections, t.case_events)
 
 
 def dataset_hearings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hearings of reported cases with their previous hearing, wait and case details: the rows
+    behind measures 6-3 to 6-5 and 6-7."""
     t = Tables(spark, folder)
     return enforcement.dataset_hearings(t.cases, t.case_grid, t.case_events, t.event_types)
 
 
 def dataset_staff_permits(spark: SparkSession, folder: str) -> DataFrame:
+    """Historic-district permits approved by staff, once per issue event: the rows behind measure
+    19-1."""
     t = Tables(spark, folder)
     return permits.dataset_staff_permits(t.permits, t.permit_grid, t.permit_events,
                                          t.permit_meetings)
@@ -64,12 +72,16 @@ def dataset_staff_permits(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_days_to_first_inspection(spark: SparkSession, folder: str, start=None,
                                  as_of=None) -> DataFrame:
+    """Measure 6-1: mean days from filing to the first completed inspection, per quarter of the
+    inspection."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return measures.days_to_first_inspection(t.cases, t.inspections, start, as_of)
 
 
 def kpi_inspections(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """Measure 6-2: inspections per quarter, monthly counts plus hand-kept demolition inspections
+    for months on both sides."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return measures.inspections_measure(t.cases, t.inspections, t.case_events,
@@ -78,6 +90,7 @@ def kpi_inspections(spark: SparkSession, folder: str, start=None, as_of=None) ->
 
 def kpi_inspections_all_months(spark: SparkSession, folder: str, start=None,
                                as_of=None) -> DataFrame:
+    """Measure 6-2 keeping months present on one side only, the missing side counting zero."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return measures.inspections_measure(t.cases, t.inspections, t.case_events,
@@ -94,29 +107,38 @@ def _initial_summary(t: Tables) -> DataFrame:
 
 
 def kpi_initial_hearings(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure 6-3: initial hearings of reported cases per quarter of the hearing."""
     return measures.initial_hearings_measure(_initial_summary(Tables(spark, folder)))
 
 
 def kpi_reset_notice(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure 6-4: initial hearings reset for insufficient notice, beside all initial hearings, per
+    quarter."""
     return measures.reset_measure(_initial_summary(Tables(spark, folder)), 0,
                                   measures.NAME_RESET_NOTICE)
 
 
 def kpi_reset_reinspection(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure 6-5: initial hearings reset because the property was not re-inspected, beside all
+    initial hearings."""
     return measures.reset_measure(_initial_summary(Tables(spark, folder)), 1,
                                   measures.NAME_RESET_REINSPECTION)
 
 
 def kpi_units_demolished(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure 6-6: units demolished per quarter of the demolition start, from the published list."""
     return measures.units_demolished(Tables(spark, folder).demolitions)
 
 
 def kpi_owner_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure 6-7: compliance judgments per month plus approved lien waivers, per quarter, months
+    on both sides."""
     t = Tables(spark, folder)
     return measures.owner_compliance_measure(_hearings(t), t.lien_waivers)
 
 
 def kpi_owner_compliance_all_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure 6-7 keeping months present on one side only, the missing side counting zero."""
     t = Tables(spark, folder)
     return measures.owner_compliance_measure(_hearings(t), t.lien_waivers, how="full")
 
@@ -139,16 +161,19 @@ def kpi_days_to_approve(spark: SparkSession, folder: str, as_of=None,
 
 def monthly_inspection_counts(spark: SparkSession, folder: str, start=None,
                               as_of=None) -> DataFrame:
+    """Inspection-spawned events of reported cases per month inside the reporting window."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return measures.monthly_inspection_counts(t.cases, t.inspections, t.case_events, start, as_of)
 
 
 def monthly_compliance_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hearings of reported cases judged compliant or abated, per month."""
     return measures.monthly_compliance_counts(_hearings(Tables(spark, folder)))
 
 
 def kpi_reset_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of initial hearings per quarter judged with each reset reason, as true percentages."""
     return analyses.reset_percent(_initial_summary(Tables(spark, folder)), measures.RESET_REASONS)
 
 
@@ -158,6 +183,8 @@ def kpi_reset_percent(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_inspection_age_by_division(spark: SparkSession, folder: str, start=None,
                                      as_of=None) -> DataFrame:
+    """Days to first inspection per division and quarter, to compare divisions with the reported
+    one."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return analyses.first_inspection_age_by_division(t.cases, t.inspections, start, as_of)
@@ -165,6 +192,8 @@ def first_inspection_age_by_division(spark: SparkSession, folder: str, start=Non
 
 def first_inspection_age_quantiles(spark: SparkSession, folder: str, start=None,
                                    as_of=None) -> DataFrame:
+    """Approximate median and 90th percentile of days to first inspection per quarter, beside the
+    mean."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return analyses.first_inspection_age_quantiles(t.cases, t.inspections, start, as_of)
@@ -172,56 +201,67 @@ def first_inspection_age_quantiles(spark: SparkSession, folder: str, start=None,
 
 def first_inspection_age_median(spark: SparkSession, folder: str, start=None,
                                 as_of=None) -> DataFrame:
+    """Exact median days to first inspection per quarter."""
     start, as_of = window(spark, start, as_of)
     t = Tables(spark, folder)
     return analyses.first_inspection_age_median(t.cases, t.inspections, start, as_of)
 
 
 def first_inspection_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Every case with its earliest live completed inspection, or none."""
     t = Tables(spark, folder)
     return analyses.first_inspection_per_case(t.cases, t.inspections)
 
 
 def inspections_per_case_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of reported cases per count of completed inspections."""
     t = Tables(spark, folder)
     return analyses.inspections_per_case_distribution(t.cases, t.inspections)
 
 
 def open_case_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Open reported cases at the reporting date by quarter filed and age band."""
     _, as_of = window(spark, None, as_of)
     return analyses.open_case_backlog(Tables(spark, folder).cases, as_of)
 
 
 def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per live case: filing, first inspection, hearings and event counts."""
     t = Tables(spark, folder)
     return analyses.case_timeline(t.cases, t.inspections, t.case_events, t.event_types)
 
 
 def top_locations_by_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty addresses with the most live cases, for repeat-property follow-up."""
     return analyses.top_locations_by_cases(Tables(spark, folder).cases)
 
 
 def inspection_result_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of the initial inspection of reported cases per quarter, from the case summary."""
     t = Tables(spark, folder)
     return analyses.inspection_result_mix(t.cases, t.case_grid)
 
 
 def latest_hearing_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case's most recent dated hearing, its judgment and the number of hearings."""
     t = Tables(spark, folder)
     return analyses.latest_hearing_per_case(t.case_events, t.event_types)
 
 
 def previous_hearing_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hearing with the latest strictly earlier hearing of its case."""
     t = Tables(spark, folder)
     return analyses.previous_hearing_asof(t.case_events, t.event_types)
 
 
 def hearing_is_initial(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hearing labelled initial or reset."""
     t = Tables(spark, folder)
     return analyses.hearing_is_initial(t.case_events, t.event_types)
 
 
 def hearing_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of days between consecutive hearings per year."""
     t = Tables(spark, folder)
     return analyses.hearing_gap_quantiles(t.case_events, t.event_types)
 
@@ -231,39 +271,48 @@ def _records(t: Tables) -> DataFrame:
 
 
 def days_to_hearing_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and longest wait before hearings per quarter and hearing kind."""
     return analyses.days_to_hearing_by_quarter(_records(Tables(spark, folder)))
 
 
 def hearings_by_council_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial and reset hearings per council district and quarter."""
     return analyses.hearings_by_council_district(_records(Tables(spark, folder)))
 
 
 def approx_distinct_cases_at_hearing(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct cases at hearing per month, from mergeable sketches."""
     return analyses.approx_distinct_cases_at_hearing(_records(Tables(spark, folder)))
 
 
 def reset_chain_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case brought to hearing: hearings, resets and first and last hearing dates."""
     return analyses.reset_chain_per_case(_records(Tables(spark, folder)))
 
 
 def compliance_rate_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of hearings ending in compliance per council district and year."""
     return analyses.compliance_rate_by_district(_records(Tables(spark, folder)))
 
 
 def hearing_calendar_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty busiest hearing days, with the number of time slots used."""
     return analyses.hearing_calendar_load(_records(Tables(spark, folder)))
 
 
 def hearing_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Hearings per year and time of day."""
     return analyses.hearing_time_profile(_records(Tables(spark, folder)))
 
 
 def days_filed_to_first_hearing(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days from filing to the first dated hearing, per quarter filed."""
     t = Tables(spark, folder)
     return analyses.days_filed_to_first_hearing(_hearings(t), t.cases)
 
 
 def distinct_cases_at_hearing(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cases and initial hearings per quarter, counting properties rather than rows."""
     return analyses.distinct_cases_at_hearing(_initial_summary(Tables(spark, folder)))
 
 
@@ -272,27 +321,33 @@ def distinct_cases_at_hearing(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def permits_without_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    """Permits never reviewed in a live meeting and never returned for revision."""
     t = Tables(spark, folder)
     return permits.permits_without_meetings(t.permits, t.permit_events, t.permit_meetings)
 
 
 def permit_days_to_approve_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff-approval turnaround per permit type and quarter of issue, with its spread."""
     return permits.permit_days_to_approve_by_type(dataset_staff_permits(spark, folder))
 
 
 def permit_exclusion_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Historic-district permits by the first approval rule they fail, to explain measure 19-1."""
     t = Tables(spark, folder)
     return permits.permit_exclusion_breakdown(t.permits, t.permit_grid, t.permit_events,
                                               t.permit_meetings)
 
 
 def staff_approval_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of issued historic-district permits approved by staff, per quarter of issue."""
     t = Tables(spark, folder)
     return permits.staff_approval_share(t.permits, t.permit_grid, t.permit_events,
                                         t.permit_meetings)
 
 
 def permit_expiry_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Open historic-district permits past their expiry at the reporting date, per quarter of
+    expiry."""
     _, as_of = window(spark, None, as_of)
     t = Tables(spark, folder)
     return permits.permit_expiry_backlog(t.permits, t.permit_grid, as_of)
@@ -303,17 +358,20 @@ def permit_expiry_backlog(spark: SparkSession, folder: str, as_of=None) -> DataF
 # ---------------------------------------------------------------------------------------------
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the known defects in each source table, to judge a run before publishing."""
     t = Tables(spark, folder)
     return quality.data_quality_summary(t.cases, t.inspections, t.case_events, t.event_types,
                                         t.case_grid, t.permits, t.permit_grid, t.permit_events)
 
 
 def test_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Test records by marker variant and table, and how many are live."""
     t = Tables(spark, folder)
     return quality.test_record_audit(t.cases, t.permits)
 
 
 def judgment_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Hearing judgment texts with their canonical form and whether variants of it exist."""
     t = Tables(spark, folder)
     return quality.judgment_label_audit(t.case_events, t.event_types)
 
@@ -364,10 +422,12 @@ def _measure_rows(spark: SparkSession, folder: str, start, as_of) -> DataFrame:
 
 
 def measures_quarter_change(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """Quarter-over-quarter change of every published measure value."""
     return publish.quarter_change(_measure_rows(spark, folder, start, as_of))
 
 
 def measures_trailing_year(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """Trailing four-quarter totals of the count-type measures."""
     return publish.trailing_year(_measure_rows(spark, folder, start, as_of))
 
 
