@@ -26,6 +26,11 @@ def equals_ci(c: Column | str, text: str) -> Column:
     return F.lower(F.rtrim(_col(c))) == F.lit(text.rstrip(" ").lower())
 
 
+def equals_text(c: Column | str, text: str, case_sensitive: bool = False) -> Column:
+    """Database-style equality by default; exact equality with ``case_sensitive=True``."""
+    return (_col(c) == F.lit(text)) if case_sensitive else equals_ci(c, text)
+
+
 def not_test_record(descr: Column | str, pattern: str = TEST_PATTERN) -> Column:
     """``descr NOT LIKE pattern`` with the database's case-insensitive match.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.periods import as_date, date_lit, days_between, quarter_label
-from civic_metrics.functions.text import TEST_PATTERN, equals_ci, not_test_record
+from civic_metrics.functions.text import TEST_PATTERN, equals_ci, equals_text, not_test_record
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.joins import exclude_having
 
@@ -20,37 +20,41 @@ STAFF_PERMIT_COLUMNS = ["num", "numstring", "refcode", "isclosed", "d_exp", "div
 
 
 def historic_permits(permits: DataFrame, permit_grid: DataFrame,
-                     division: str = HISTORIC_DIVISION) -> DataFrame:
+                     division: str = HISTORIC_DIVISION, case_sensitive: bool = False) -> DataFrame:
     """Live, non-test permits whose summary row is in the historic division."""
     live = permits.where((F.col("is_deleted") == 0) & not_test_record("descr", TEST_PATTERN))
-    grid = permit_grid.where(equals_ci("division", division))
+    grid = permit_grid.where(equals_text("division", division, case_sensitive))
     return live.join(grid, "permit_id")
 
 
-def issue_events(permit_events: DataFrame) -> DataFrame:
+def issue_events(permit_events: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Distinct live, complete issue events (one row per event, so a permit may repeat)."""
     issued = permit_events.where(
-        (F.col("is_deleted") == 0) & (F.col("is_complete") == 1) & equals_ci("event_name", ISSUED_EVENT))
+        (F.col("is_deleted") == 0) & (F.col("is_complete") == 1)
+        & equals_text("event_name", ISSUED_EVENT, case_sensitive))
     return drop_repeats(issued.select("permit_event_id", "permit_id"), "permit_event_id")
 
 
-def without_review(permits: DataFrame, permit_events: DataFrame,
-                   permit_meetings: DataFrame) -> DataFrame:
+def without_review(permits: DataFrame, permit_events: DataFrame, permit_meetings: DataFrame,
+                   case_sensitive: bool = False) -> DataFrame:
     """Permits with no live review meeting and no live return for revision (complete or not)."""
     no_meeting = exclude_having(permits, permit_meetings, "permit_id", F.col("is_deleted") == 0)
-    return exclude_having(no_meeting, permit_events, "permit_id",
-                          (F.col("is_deleted") == 0) & equals_ci("event_name", RETURNED_EVENT))
+    returned = (F.col("is_deleted") == 0) & equals_text("event_name", RETURNED_EVENT,
+                                                         case_sensitive)
+    return exclude_having(no_meeting, permit_events, "permit_id", returned)
 
 
 def dataset_staff_permits(permits: DataFrame, permit_grid: DataFrame, permit_events: DataFrame,
-                          permit_meetings: DataFrame) -> DataFrame:
+                          permit_meetings: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Staff-approved permits, one row per distinct issue event.
 
-    ``daystoapprove`` counts midnights from filing to issue; negatives are kept here.
+    Text tests ignore case and trailing spaces, as the source database compares text;
+    ``case_sensitive=True`` compares exactly instead. ``daystoapprove`` counts midnights from
+    filing to issue; negatives are kept here.
     """
-    candidates = without_review(historic_permits(permits, permit_grid), permit_events,
-                                permit_meetings)
-    rows = candidates.join(issue_events(permit_events), "permit_id")
+    candidates = without_review(historic_permits(permits, permit_grid, case_sensitive=case_sensitive),
+                                permit_events, permit_meetings, case_sensitive)
+    rows = candidates.join(issue_events(permit_events, case_sensitive), "permit_id")
     return rows.select(
         "num",
         F.col("num_string").alias("numstring"),

@@ -67,3 +67,14 @@ def test_reset_options(tables):
         summary, 0, "x", skip_nulls=True, with_percent=True).collect()}
     assert skipped["2015 Q2"] == (1, 3, 100.0 / 3)
     assert skipped[None] == (0, 1, 0.0)
+
+
+def test_case_sensitive_permit_texts(tables):
+    from civic_metrics.plans.permits import dataset_staff_permits
+
+    default = dataset_staff_permits(tables.permits, tables.permit_grid, tables.permit_events,
+                                    tables.permit_meetings)
+    exact = dataset_staff_permits(tables.permits, tables.permit_grid, tables.permit_events,
+                                  tables.permit_meetings, case_sensitive=True)
+    # The lower-case division of permit 10 only matches when case is ignored.
+    assert {r["num"] for r in default.collect()} - {r["num"] for r in exact.collect()} == {10}
