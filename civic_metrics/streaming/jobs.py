@@ -24,7 +24,7 @@ from civic_metrics.plans.measures import NAME_INITIAL_HEARINGS
 from civic_metrics.plans.permits import HISTORIC_DIVISION, ISSUED_EVENT
 from civic_metrics.reporting import reporting_window
 from civic_metrics.schemas import CASE_EVENTS, PERMIT_EVENTS
-from civic_metrics.session import output_path
+from civic_metrics.session import checkpoint_dir, output_path
 from civic_metrics.sources.sinks import write_table
 from civic_metrics.sources.tables import Tables, is_directory, read_or_empty, table_path
 from civic_metrics.streaming.state import HEARING_DELTAS, HEARING_STATE, fold_case_hearings
@@ -63,6 +63,12 @@ def _stream_home(spark: SparkSession, name: str, source: str) -> str:
     return output_path(spark, "streams", f"{name}-{STATE_LAYOUT}-{tag}")
 
 
+def _static(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A static join side computed once per run (reliable checkpoint), not once per micro-batch."""
+    checkpoint_dir(spark)
+    return df.checkpoint()
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -110,12 +116,12 @@ def stream_monthly_inspections(spark: SparkSession, folder: str, start=None, as_
     spawned = (events.where((F.col("is_deleted") == 0)
                             & (F.col("spawn_type") == SPAWNED_BY_INSPECTION))
                .select("event_id", "spawn_id").dropDuplicates(["event_id"]))
-    inspected = (completed_inspections(t.inspections)
-                 .where((F.col("inspected_at") >= at_midnight(start))
-                        & (F.col("inspected_at") <= at_midnight(as_of)))
-                 .join(reported_cases(t.cases, test_pattern=TEST_PATTERN_DOLLAR_SUFFIX)
-                       .select("case_id"), "case_id", "left_semi")
-                 .select(F.col("inspection_id").alias("spawn_id"), "inspected_at"))
+    inspected = _static(spark, completed_inspections(t.inspections)
+                        .where((F.col("inspected_at") >= at_midnight(start))
+                               & (F.col("inspected_at") <= at_midnight(as_of)))
+                        .join(reported_cases(t.cases, test_pattern=TEST_PATTERN_DOLLAR_SUFFIX)
+                              .select("case_id"), "case_id", "left_semi")
+                        .select(F.col("inspection_id").alias("spawn_id"), "inspected_at"))
     counts = (spawned.join(inspected, "spawn_id")
               .groupBy(month_start("inspected_at").alias("month"))
               .agg(F.count(F.lit(1)).alias("inspections")))
@@ -146,8 +152,8 @@ def stream_initial_hearings(spark: SparkSession, folder: str, events_dir: str |
     table = posixpath.join(home, "corrections")
     events = _source(spark, folder, "case_events", CASE_EVENTS, events_dir, files_per_trigger)
     hearing_types = t.event_types.where(F.col("type") == HEARING_TYPE).select("event_type_id")
-    eligible = (reported_cases(t.cases).select("case_id")
-                .join(t.case_grid.select("case_id"), "case_id", "left_semi").distinct())
+    eligible = _static(spark, reported_cases(t.cases).select("case_id")
+                       .join(t.case_grid.select("case_id"), "case_id", "left_semi").distinct())
     hearings = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
                 .join(hearing_types, "event_type_id", "left_semi")
                 .join(eligible, "case_id", "left_semi")
@@ -188,8 +194,8 @@ def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | N
     kept_table = posixpath.join(home, "issue_events")
     monthly_table = posixpath.join(home, "monthly")
     events = _source(spark, folder, "permit_events", PERMIT_EVENTS, events_dir, files_per_trigger)
-    historic = t.permit_grid.where(equals_ci("division", HISTORIC_DIVISION)).select(
-        "permit_id").distinct()
+    historic = _static(spark, t.permit_grid.where(equals_ci("division", HISTORIC_DIVISION))
+                       .select("permit_id").distinct())
     issued = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1)
                            & equals_ci("event_name", ISSUED_EVENT) & F.col("event_at").isNotNull())
               .join(historic, "permit_id", "left_semi")
