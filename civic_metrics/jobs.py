@@ -476,7 +476,7 @@ def ingest_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str | None,
-              num_partitions: int) -> DataFrame:
+              num_partitions: int | None) -> DataFrame:
     if jdbc_url:
         def read(name):
             return read_jdbc_table(spark, jdbc_url, name, SOURCE_TABLES[name][1], num_partitions)
@@ -487,13 +487,13 @@ def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str
 
 
 def ingest_enforcement_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
-                                num_partitions: int = 8) -> DataFrame:
+                                num_partitions: int | None = None) -> DataFrame:
     """Snapshot the code-enforcement tables (from ``jdbc_url`` when given, else from ``folder``)."""
     return _snapshot(spark, folder, ENFORCEMENT_TABLES, jdbc_url, num_partitions)
 
 
 def ingest_permit_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
-                           num_partitions: int = 8) -> DataFrame:
+                           num_partitions: int | None = None) -> DataFrame:
     """Snapshot the historic-district permit tables (from ``jdbc_url`` when given, else ``folder``)."""
     return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions)
 

@@ -40,12 +40,14 @@ def district_key(c) -> F.Column:
 # ---------------------------------------------------------------------------------------------
 
 def first_inspection_age_by_division(cases, inspections, start, as_of) -> DataFrame:
+    """Days to first inspection per division and quarter (every division, NULL its own group)."""
     rows = first_inspection_ages(cases, inspections, start, as_of, division=None)
     return rows.groupBy("division_id", "yearqtr").agg(
         F.count(F.lit(1)).alias("cases"), F.avg("age").alias("avg_age"))
 
 
 def first_inspection_age_quantiles(cases, inspections, start, as_of) -> DataFrame:
+    """Approximate median and 90th percentile of first-inspection age per quarter."""
     rows = first_inspection_ages(cases, inspections, start, as_of)
     q = F.percentile_approx("age", [0.5, 0.9], PERCENTILE_ACCURACY)
     return rows.groupBy("yearqtr").agg(F.count(F.lit(1)).alias("cases"), q.alias("_q")).select(
@@ -62,12 +64,14 @@ def first_inspection_age_median(cases, inspections, start, as_of) -> DataFrame:
 
 
 def first_inspection_per_case(cases, inspections) -> DataFrame:
+    """Every case (no filter) with its earliest live completed inspection, or NULLs."""
     firsts = first_per_group(completed_inspections(inspections), "case_id", "inspected_at",
                              "inspection_id", ["inspection_id", "inspected_at"])
     return cases.select("case_id").join(firsts, "case_id", "left")
 
 
 def inspections_per_case_distribution(cases, inspections) -> DataFrame:
+    """Reported cases per number of live completed inspections, zero included."""
     counts = completed_inspections(inspections).groupBy("case_id").agg(
         F.count(F.lit(1)).alias("n"))
     per_case = reported_cases(cases).select("case_id").join(counts, "case_id", "left")
@@ -80,6 +84,7 @@ def inspections_per_case_distribution(cases, inspections) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def open_case_backlog(cases, as_of) -> DataFrame:
+    """Open reported cases at ``as_of`` by quarter filed and age band."""
     report_day = date_lit(as_of)
     open_cases = reported_cases(cases).where(
         (F.col("is_closed") == 0) & F.col("filed_at").isNotNull()
@@ -129,6 +134,7 @@ def case_timeline(cases, inspections, case_events, event_types) -> DataFrame:
 
 
 def top_locations_by_cases(cases, k: int = 20) -> DataFrame:
+    """The ``k`` address keys with the most live cases, ties by key, with their rank."""
     keyed = live(cases).where(F.col("location").isNotNull()).withColumn(
         "location_key", address_key("location"))
     per_key = keyed.groupBy("location_key").agg(
@@ -138,6 +144,7 @@ def top_locations_by_cases(cases, k: int = 20) -> DataFrame:
 
 
 def inspection_result_mix(cases, case_grid) -> DataFrame:
+    """Reported cases with a summary row, by quarter and outcome of the initial inspection."""
     rows = reported_cases(cases).select("case_id").join(
         case_grid.select("case_id", "init_inspection_at", "init_inspection_status"), "case_id")
     return rows.groupBy(quarter_label("init_inspection_at").alias("yearqtr"),
@@ -149,6 +156,7 @@ def inspection_result_mix(cases, case_grid) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def latest_hearing_per_case(case_events, event_types) -> DataFrame:
+    """Each case's latest hearing (undated oldest, ties to the largest id) and hearing count."""
     hearings = hearing_events(case_events, event_types)
     return latest_per_group(hearings, "case_id", "event_at", "event_id",
                             ["event_id", "event_at", "status"],
@@ -156,6 +164,7 @@ def latest_hearing_per_case(case_events, event_types) -> DataFrame:
 
 
 def previous_hearing_asof(case_events, event_types) -> DataFrame:
+    """Every hearing with its case's latest strictly earlier hearing (all cases)."""
     hearings = hearing_events(case_events, event_types).select(
         "event_id", "case_id", "event_at", "status")
     history = hearing_events(case_events, event_types, distinct=False)
@@ -165,11 +174,13 @@ def previous_hearing_asof(case_events, event_types) -> DataFrame:
 
 
 def hearing_is_initial(case_events, event_types) -> DataFrame:
+    """Every hearing with whether its case has a strictly earlier hearing."""
     hearings = hearing_events(case_events, event_types).select("event_id", "case_id", "event_at")
     return flag_initial(hearings, "case_id", "event_at").select("event_id", "case_id", "is_initial")
 
 
 def hearing_gap_quantiles(case_events, event_types) -> DataFrame:
+    """Approximate median and 90th percentile of days since the previous hearing, per year."""
     pairs = previous_hearing_asof(case_events, event_types).where(
         F.col("prev_event_at").isNotNull())
     gaps = pairs.select(F.year(as_date("event_at")).alias("year"),
@@ -185,6 +196,7 @@ def hearing_gap_quantiles(case_events, event_types) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def days_to_hearing_by_quarter(records: DataFrame) -> DataFrame:
+    """Mean and largest wait before hearings per quarter and hearing kind."""
     rows = records.where(F.col("daystohearing").isNotNull())
     return rows.groupBy(quarter_label("hearingdate").alias("yearqtr"), "casehistory").agg(
         F.count(F.lit(1)).alias("hearings"), F.avg("daystohearing").alias("avg_days"),
@@ -192,6 +204,7 @@ def days_to_hearing_by_quarter(records: DataFrame) -> DataFrame:
 
 
 def hearings_by_council_district(records: DataFrame) -> DataFrame:
+    """Initial and reset hearings per normalised district and quarter."""
     initial = F.col("casehistory") == "Initial Hearing"
     return records.groupBy(district_key("councildistrict").alias("district"),
                            quarter_label("hearingdate").alias("yearqtr")).agg(
@@ -206,6 +219,7 @@ def approx_distinct_cases_at_hearing(records: DataFrame) -> DataFrame:
 
 
 def reset_chain_per_case(records: DataFrame) -> DataFrame:
+    """Hearings, resets and first/last hearing date per case brought to hearing."""
     is_reset = F.lower(F.col("judgment")).rlike(r"^\s*reset")
     return records.groupBy("case_id", "casenumber").agg(
         F.count(F.lit(1)).alias("hearings"), F.count_if(is_reset).alias("resets"),
@@ -215,6 +229,7 @@ def reset_chain_per_case(records: DataFrame) -> DataFrame:
 
 def compliance_rate_by_district(records: DataFrame,
                                 fragments: list[str] = COMPLIANCE_FRAGMENTS) -> DataFrame:
+    """Share of dated hearings judged compliant per normalised district and year."""
     dated = records.where(F.col("hearingdate").isNotNull())
     agg = dated.groupBy(district_key("councildistrict").alias("district"),
                         F.year("hearingdate").alias("year")).agg(
@@ -224,6 +239,7 @@ def compliance_rate_by_district(records: DataFrame,
 
 
 def hearing_calendar_load(records: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest hearing days with the number of distinct time slots."""
     per_day = records.where(F.col("hearingdate").isNotNull()).groupBy("hearingdate").agg(
         F.count(F.lit(1)).alias("hearings"), F.countDistinct("hearingtime").alias("slots"))
     return top_k(per_day, k, [F.col("hearings").desc(), F.col("hearingdate").asc()]).select(
@@ -231,6 +247,7 @@ def hearing_calendar_load(records: DataFrame, k: int = 20) -> DataFrame:
 
 
 def hearing_time_profile(records: DataFrame) -> DataFrame:
+    """Dated hearings per year and wall-clock time of day."""
     dated = records.where(F.col("hearingdate").isNotNull())
     return dated.groupBy(F.year("hearingdate").alias("year"), "hearingtime").agg(
         F.count(F.lit(1)).alias("hearings"))
@@ -248,10 +265,12 @@ def days_filed_to_first_hearing(hearings: DataFrame, cases: DataFrame) -> DataFr
 
 
 def distinct_cases_at_hearing(summary: DataFrame) -> DataFrame:
+    """Distinct cases and initial hearings per quarter, from the initial-hearing summary."""
     return summary.select("yearqtr", "cases", F.col("n").alias("hearings"))
 
 
 def reset_percent(summary: DataFrame, reasons: list[str]) -> DataFrame:
+    """Matched, total and percent of initial hearings per reset reason and quarter."""
     parts = [summary.select(F.lit(reason).alias("reason"), "yearqtr",
                             F.col(f"m{i}").alias("matched"), F.col("n").alias("count"))
              for i, reason in enumerate(reasons)]

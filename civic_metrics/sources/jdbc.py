@@ -28,14 +28,21 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "") -> DataFrame:
     return lowered.select(*[F.col(f.name) for f in schema.fields])
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
-                    properties: dict[str, str] | None = None, quote: str = '"') -> DataFrame:
-    """Read a whole table in ``num_partitions`` parallel key ranges.
+# When no partition count is given, one read task per this many key values, at most this many.
+KEYS_PER_PARTITION = 1_000_000
+MAX_PARTITIONS = 10_000
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str,
+                    num_partitions: int | None = None, properties: dict[str, str] | None = None,
+                    quote: str = '"') -> DataFrame:
+    """Read a whole table in parallel key ranges.
 
     The key's bounds come from one aggregate query; the ranges only split the work, every row is
     read (rows outside the bounds fall into the first or last range, NULL keys into the first).
-    Timestamps without a zone are read as ``TIMESTAMP_NTZ``. ``quote`` delimits the key column
-    in the bounds query (standard double quotes by default).
+    Without ``num_partitions`` the count follows the key span (``KEYS_PER_PARTITION`` keys per
+    task, at most ``MAX_PARTITIONS``). Timestamps without a zone are read as ``TIMESTAMP_NTZ``.
+    ``quote`` delimits the key column in the bounds query (standard double quotes by default).
     """
     props = {"preferTimestampNTZ": "true", **(properties or {})}
     bounds = spark.read.jdbc(
@@ -45,5 +52,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, num_par
     lo, hi = bounds[0], bounds[1]
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
+    if num_partitions is None:
+        span = int(hi) - int(lo) + 1
+        num_partitions = min(MAX_PARTITIONS, -(-span // KEYS_PER_PARTITION))
     return spark.read.jdbc(url, table, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
                            numPartitions=max(1, num_partitions), properties=props)
