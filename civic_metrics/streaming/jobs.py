@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -203,10 +204,14 @@ def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | N
               .dropDuplicates(["permit_event_id"]))
 
     def update_months(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
-                    partition_by=["month", "batch_id"])
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
+                        partition_by=["month", "batch_id"])
+        finally:
+            batch.unpersist()
         kept = spark.read.schema(KEPT_ISSUES).parquet(kept_table)
         # Joining on the partition column prunes the read to the months this batch touched. Those
         # are distinct calendar months, at most a few hundred, so broadcasting them is bounded;
