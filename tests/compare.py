@@ -10,12 +10,10 @@ import duckdb
 
 from civic_metrics.schemas import SOURCE_TABLES
 
-EXTRA_TABLES = ["orders", "lineitem", "nation"]
-
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in list(SOURCE_TABLES) + EXTRA_TABLES:
+    for name in SOURCE_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -38,16 +36,9 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
-    if isinstance(v, int) and not isinstance(v, bool):
-        return v
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
-                 for x in row)
-
-
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
