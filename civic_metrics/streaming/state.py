@@ -43,7 +43,8 @@ def fold_case_hearings(key, batches, state):
         elif earliest == first:
             at_first += n
     first_at = None if first is None else first.astype(dt.datetime)
-    state.update((first_at, at_first, undated))
+    if not state.exists or (first_at, at_first, undated) != before:
+        state.update((first_at, at_first, undated))
     times_out, deltas = [], []
     if (first_at, at_first) != before[:2]:
         if before[0] is not None:
