@@ -83,3 +83,33 @@ def test_late_earlier_hearing_turns_initial_into_reset(stream_spark, data_dir, t
     streamed = _rows(jobs.stream_initial_hearings(spark, folder, events_dir=str(landing),
                                                   files_per_trigger=1))
     assert streamed == _rows(jobs.kpi_initial_hearings(spark, folder))
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_case_event_ingest, "case_events"),
+    (jobs.stream_initial_hearings, "case_events"),
+    (jobs.stream_permit_issuance, "permit_events"),
+])
+def test_restart_after_new_files_arrive(stream_spark, data_dir, tmp_path, job, table):
+    """Files arriving between runs are picked up once; repeats of earlier rows stay dropped."""
+    spark = stream_spark
+    folder = os.path.join(data_dir, "odd")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    _split(spark, folder, table, str(staged), parts=3, seed=11)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = sorted(n for n in os.listdir(staged) if n.endswith(".parquet"))
+    os.replace(staged / names[0], landing / names[0])
+    job(spark, folder, events_dir=str(landing)).collect()
+    for name in names[1:]:
+        os.replace(staged / name, landing / name)
+    final = _rows(job(spark, folder, events_dir=str(landing)))
+    # The same files in one fresh run give the same table.
+    spark.conf.set("civic_metrics.output.dir", str(tmp_path / "fresh"))
+    assert final == _rows(job(spark, folder, events_dir=str(landing)))
+    if job is jobs.stream_case_event_ingest:
+        distinct = spark.read.parquet(os.path.join(folder, "case_events.parquet")).distinct()
+        assert final == _rows(distinct)
+    elif job is jobs.stream_initial_hearings:
+        assert final == _rows(jobs.kpi_initial_hearings(spark, folder))
