@@ -200,14 +200,6 @@ def staff_approval_records(permits: DataFrame, permit_grid: DataFrame, permit_ev
                                                   permit_meetings))
 
 
-__all__ = [
-    "days_to_first_inspection", "first_inspection_ages", "monthly_inspection_counts",
-    "inspections_measure", "initial_hearing_summary", "initial_hearings_measure", "reset_measure",
-    "units_demolished", "monthly_compliance_counts", "owner_compliance_measure", "days_to_approve",
-    "staff_approval_records", "hearings_of_reported_cases",
-]
-
-
 # ---------------------------------------------------------------------------------------------
 # 19-2 Voluntary compliance
 # ---------------------------------------------------------------------------------------------
@@ -250,3 +242,12 @@ def voluntary_compliance(cases: DataFrame, case_events: DataFrame) -> DataFrame:
     return agg.select(*tags, F.lit(NAME_VOLUNTARY_COMPLIANCE).alias("measure_name"), "yearqtr",
                       (F.lit(100.0) * F.col("_voluntary") / F.col("count")).alias("value"),
                       "count")
+
+
+__all__ = [
+    "days_to_first_inspection", "first_inspection_ages", "monthly_inspection_counts",
+    "inspections_measure", "initial_hearing_summary", "initial_hearings_measure", "reset_measure",
+    "units_demolished", "monthly_compliance_counts", "owner_compliance_measure", "days_to_approve",
+    "staff_approval_records", "voluntary_compliance", "typed_monthly_series",
+    "hearings_of_reported_cases",
+]
