@@ -211,11 +211,21 @@ def hearings_by_council_district(records: DataFrame) -> DataFrame:
         F.count_if(initial).alias("initial"), F.count_if(~initial).alias("reset"))
 
 
-def approx_distinct_cases_at_hearing(records: DataFrame) -> DataFrame:
-    """Distinct cases with a hearing per month from mergeable HyperLogLog sketches."""
+def case_sketches_by_month(records: DataFrame) -> DataFrame:
+    """One mergeable HyperLogLog sketch of the cases at hearing per month (undated left out).
+
+    Dashboards keep these rather than counts: ``hll_union_agg`` over any set of months gives the
+    distinct cases of that period without rescanning the hearings.
+    """
     dated = records.where(F.col("hearingdate").isNotNull())
     return dated.groupBy(month_start("hearingdate").alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("case_id", HLL_LG_K)).alias("approx_cases"))
+        F.hll_sketch_agg("case_id", HLL_LG_K).alias("cases_sketch"))
+
+
+def approx_distinct_cases_at_hearing(records: DataFrame) -> DataFrame:
+    """Approximate number of distinct cases at hearing per month, from the monthly sketches."""
+    return case_sketches_by_month(records).select(
+        "month", F.hll_sketch_estimate("cases_sketch").alias("approx_cases"))
 
 
 def reset_chain_per_case(records: DataFrame) -> DataFrame:

@@ -83,3 +83,17 @@ def test_approx_distinct_large_counts(spark):
         F.countDistinct("id").alias("exact")).collect()
     for r in sketches:
         assert math.isclose(r["approx"], r["exact"], rel_tol=0.05)
+
+
+def test_monthly_sketches_merge_into_yearly_counts(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, path)
+    records = enforcement.hearing_records(t.cases, t.case_grid, t.case_events, t.event_types)
+    yearly = {r["year"]: r["approx"] for r in analyses.case_sketches_by_month(records).groupBy(
+        F.year("month").alias("year")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("cases_sketch")).alias("approx")).collect()}
+    exact = {r["year"]: r["n"] for r in records.where("hearingdate IS NOT NULL").groupBy(
+        F.year("hearingdate").alias("year")).agg(F.countDistinct("case_id").alias("n")).collect()}
+    assert set(yearly) == set(exact)
+    for year, n in exact.items():
+        assert yearly[year] == n if n < 100 else math.isclose(yearly[year], n, rel_tol=0.05)
