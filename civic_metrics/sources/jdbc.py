@@ -11,10 +11,15 @@ class SchemaMismatch(ValueError):
     """A source column is missing or has another type than declared."""
 
 
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """The same rows with every column name lower-cased."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str = "") -> DataFrame:
     """Lower-case column names, check every declared column exists with its declared type, and
     return the declared columns in declared order. Values are not changed."""
-    lowered = df.toDF(*[c.lower() for c in df.columns])
+    lowered = lowercase_columns(df)
     actual = {f.name: f.dataType for f in lowered.schema.fields}
     problems = []
     for field in schema.fields:
