@@ -102,3 +102,18 @@ def test_scale_conf_sizes_partitions():
     large = scale_conf(20 * 1024 ** 4)
     assert int(large["spark.sql.shuffle.partitions"]) == 40 * 1024
     assert scale_conf(100 * 1024 ** 5)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+
+
+def test_jdbc_split_count_follows_key_span(spark, data_dir, monkeypatch):
+    from civic_metrics.sources import jdbc
+
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(os.path.join(folder, "permits.parquet")).write.mode("overwrite").jdbc(
+        DERBY_URL, "permits_split", properties=DERBY)
+    monkeypatch.setattr(jdbc, "KEYS_PER_PARTITION", 50)
+    df = read_jdbc_table(spark, DERBY_URL, "permits_split", "permit_id", None, DERBY)
+    ids = spark.read.parquet(os.path.join(folder, "permits.parquet")).agg(
+        F.min("permit_id"), F.max("permit_id")).first()
+    span = ids[1] - ids[0] + 1
+    assert df.rdd.getNumPartitions() == min(jdbc.MAX_PARTITIONS, -(-span // 50))
+    assert df.count() == spark.read.parquet(os.path.join(folder, "permits.parquet")).count()
