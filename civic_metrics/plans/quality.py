@@ -30,6 +30,11 @@ def _repeated(df: DataFrame, key: str) -> DataFrame:
 
 def data_quality_summary(cases, inspections, case_events, event_types, case_grid, permits,
                          permit_grid, permit_events) -> DataFrame:
+    """Rows affected by each known defect, one row per table and check.
+
+    The checks of one table are conditional counts in a single aggregation; repeated rows are
+    those beyond the first copy of an exact repeat.
+    """
     test = F.coalesce(F.col("descr").ilike(TEST_PATTERN), F.lit(False))
     parts = [_check_rows("cases", cases, {
         "null_descr": F.col("descr").isNull(),
@@ -99,6 +104,8 @@ def classify_case_events(case_events, cases, inspections, event_types) -> DataFr
 
 
 def test_record_audit(cases, permits) -> DataFrame:
+    """Test records (``###TEST###`` in any case) per table and marker variant, with live ones."""
+
     def audit(df: DataFrame, table: str) -> DataFrame:
         marked = df.where(F.col("descr").ilike(TEST_PATTERN))
         variant = (F.when(F.col("descr").ilike("%###TEST###$"), "suffix_dollar")
@@ -110,6 +117,9 @@ def test_record_audit(cases, permits) -> DataFrame:
 
 
 def judgment_label_audit(case_events, event_types) -> DataFrame:
+    """Distinct hearing judgments with their canonical form and whether another stored text
+    shares it.
+    """
     hearing_types = bounded_broadcast(
         event_types.where(F.col("type") == HEARING_TYPE).select("event_type_id"))
     hearings = drop_repeats(case_events.join(hearing_types, "event_type_id", "left_semi"),
