@@ -42,9 +42,17 @@ def read_stream(spark: SparkSession, directory: str, schema, glob: str = "*.parq
     return reader.parquet(directory)
 
 
+# Session setting for the default number of files per micro-batch. Bounded batches bound the work
+# one case's state update does per batch.
+FILES_PER_TRIGGER_CONF = "civic_metrics.stream.files_per_trigger"
+
+
 def _source(spark, folder, table, schema, events_dir, files_per_trigger) -> DataFrame:
     """The event stream: a landing folder when given, else the extract's table (a folder of
     part files, or a single file in the extract folder)."""
+    if files_per_trigger is None:
+        configured = spark.conf.get(FILES_PER_TRIGGER_CONF, None)
+        files_per_trigger = int(configured) if configured else None
     if events_dir:
         return read_stream(spark, events_dir, schema, "*.parquet", files_per_trigger)
     path = table_path(folder, table)

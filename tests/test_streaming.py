@@ -113,3 +113,23 @@ def test_restart_after_new_files_arrive(stream_spark, data_dir, tmp_path, job, t
         assert final == _rows(distinct)
     elif job is jobs.stream_initial_hearings:
         assert final == _rows(jobs.kpi_initial_hearings(spark, folder))
+
+
+def test_files_per_trigger_from_session(stream_spark, data_dir, tmp_path):
+    spark = stream_spark
+    folder = os.path.join(data_dir, "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _split(spark, folder, "case_events", str(landing), parts=3, seed=3)
+    spark.conf.set("civic_metrics.stream.files_per_trigger", "1")
+    try:
+        got = _rows(jobs.stream_initial_hearings(spark, folder, events_dir=str(landing)))
+    finally:
+        spark.conf.unset("civic_metrics.stream.files_per_trigger")
+    checkpoint_root = tmp_path / "out" / "streams"
+    home = [d for d in os.listdir(checkpoint_root) if d.startswith("initial_hearings")][0]
+    # One committed micro-batch per file.
+    commits = [n for n in os.listdir(checkpoint_root / home / "checkpoint" / "commits")
+               if not n.startswith(".")]
+    assert len(commits) == 3
+    assert got == _rows(jobs.kpi_initial_hearings(spark, folder))
