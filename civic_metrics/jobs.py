@@ -1,8 +1,8 @@
 """Job entry points: each takes ``(spark, folder)`` where ``folder`` holds the source tables.
 
 The reporting window comes from keyword arguments, else from the session settings
-``civic_metrics.start`` and ``civic_metrics.as_of``, else from the defaults below (the extract's
-reporting date). Jobs that write do so under ``session.output_root(spark)`` and return a DataFrame
+``civic_metrics.start`` and ``civic_metrics.as_of``, else from the defaults in
+``civic_metrics.reporting`` (the extract's reporting date). Jobs that write do so under ``session.output_root(spark)`` and return a DataFrame
 over what they wrote.
 """
 
