@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.llm import (html_text, overlap_join, packing, pivot_search, quality_model, quality_votes,
-                               unigram_counts, wavelet)
+from civic_metrics.llm import (byte_pairs, html_text, language_model, overlap_join, packing, pivot_search,
+                               quality_model, quality_votes, unigram_counts, wavelet)
 from civic_metrics.llm.common import id_hash, read_table
 from civic_metrics.session import checkpoint_dir
 
@@ -45,6 +45,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return pivot_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh of the ids is held out from the counts."""
+    scored = language_model.score(read_table(spark, folder, "documents"), id_hash() % 7 != 2)
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level ids of every document and the texts they decode to, as digests."""
+    return byte_pairs.round_trip(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
 def document_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, votes and verdict of the quality rules for every document."""
     return quality_votes.judge(read_table(spark, folder, "documents")).select(
