@@ -30,13 +30,19 @@ from civic_metrics.sources.sinks import write_table
 from civic_metrics.sources.tables import Tables, is_directory, read_or_empty, table_path
 from civic_metrics.streaming.state import HEARING_DELTAS, HEARING_STATE, fold_case_hearings
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Spark ignores files this much older than the newest one seen; its default of 7 days loses late files.
+MAX_FILE_AGE = "36500d"
 
 
 def read_stream(spark: SparkSession, directory: str, schema, glob: str = "*.parquet",
                 files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet extracts under ``directory`` (files matching ``glob``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """A file stream of Parquet extracts under ``directory`` (files matching ``glob``).
+
+    A file counts however old its modification time is: extracts can be copied in long after they
+    were made. Each path is read once, so new rows must arrive in files with new names.
+    """
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
+              .option("maxFileAge", MAX_FILE_AGE))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(directory)
@@ -119,7 +125,8 @@ def stream_monthly_inspections(spark: SparkSession, folder: str, start=None, as_
     """
     start, as_of = reporting_window(spark, start, as_of)
     t = Tables(spark, folder)
-    home = _stream_home(spark, "monthly_inspections", events_dir or folder)
+    # Another reporting window needs its own counts, so it has its own state.
+    home = _stream_home(spark, "monthly_inspections", f"{events_dir or folder}|{start}|{as_of}")
     table = posixpath.join(home, "monthly")
     events = _source(spark, folder, "case_events", CASE_EVENTS, events_dir, files_per_trigger)
     spawned = (events.where((F.col("is_deleted") == 0)

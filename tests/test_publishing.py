@@ -32,7 +32,7 @@ def _copy_extract(src: str, dst: str) -> None:
     os.makedirs(dst)
     for name in os.listdir(src):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(src, name), os.path.join(dst, name))
+            shutil.copyfile(os.path.join(src, name), os.path.join(dst, name))
 
 
 def test_publish_rerun_replaces_rows(out_spark, data_dir, tmp_path):
@@ -57,7 +57,7 @@ def test_refresh_rewrites_only_changed_indexes(out_spark, data_dir, tmp_path):
     changed = demo.where(F.col("record_id") != victim["record_id"])
     changed.coalesce(1).write.parquet(str(tmp_path / "demo_new"))
     new_file = [n for n in os.listdir(tmp_path / "demo_new") if n.endswith(".parquet")][0]
-    shutil.copy(tmp_path / "demo_new" / new_file, os.path.join(extract, "demolitions.parquet"))
+    shutil.copyfile(tmp_path / "demo_new" / new_file, os.path.join(extract, "demolitions.parquet"))
     refreshed = jobs.refresh_measures_incremental(spark, extract)
     after = _partition_files(table)
     untouched = {k: v for k, v in before.items() if not k.startswith("index=6-6/")}
@@ -105,3 +105,18 @@ def test_published_demolition_pages(spark, tmp_path):
     got = {r["record_id"]: (r["demolition_start"] is not None, r["units"]) for r in rows}
     assert got == {"A1": (True, 2), "A2": (False, None), "B1": (True, 3)}
     assert read_published_demolitions(spark, str(csv_page)).schema == schemas.DEMOLITIONS_RAW
+
+
+def test_an_index_without_rows_disappears(out_spark, data_dir, tmp_path):
+    extract = str(tmp_path / "extract")
+    _copy_extract(os.path.join(data_dir, "sf0.001"), extract)
+    for job in (jobs.publish_measures, jobs.refresh_measures_incremental):
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", "demolitions.parquet"),
+                        os.path.join(extract, "demolitions.parquet"))
+        assert "6-6" in {r["index"] for r in jobs.publish_measures(out_spark, extract).collect()}
+        empty = tmp_path / f"empty-{job.__name__}"
+        out_spark.read.parquet(os.path.join(extract, "demolitions.parquet")).limit(0).coalesce(1).write.parquet(str(empty))
+        part = next(n for n in os.listdir(empty) if n.endswith(".parquet"))
+        shutil.copyfile(empty / part, os.path.join(extract, "demolitions.parquet"))
+        left = {r["index"] for r in job(out_spark, extract).collect()}
+        assert "6-6" not in left and "6-2" in left
