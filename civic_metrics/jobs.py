@@ -471,8 +471,10 @@ def ingest_demolitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Both hand-kept monthly series with names and types set by position."""
-    return monthly_series(read_table(spark, folder, "demo_inspections"),
-                          read_table(spark, folder, "lien_waivers"))
+    series = monthly_series(read_table(spark, folder, "demo_inspections"),
+                            read_table(spark, folder, "lien_waivers"))
+    checkpoint_dir(spark)
+    return series.checkpoint()  # types every value now, so that a malformed one fails the load
 
 
 def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str | None,

@@ -1,4 +1,4 @@
-"""Join helpers: checked broadcasts, exclusions and monthly adjustments."""
+"""Join helpers: exclusions and monthly adjustments."""
 
 from __future__ import annotations
 
@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.aggregates import strict_sum
 from civic_metrics.functions.periods import quarter_label
 
-# Lookup tables and hand-kept monthly series are small; this bounds what is ever broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is returned as is
-    and the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def exclude_having(parents: DataFrame, children: DataFrame, key: str,
                    condition: Column | None = None) -> DataFrame:
@@ -43,7 +29,7 @@ def add_monthly_series(monthly: DataFrame, series: DataFrame, count_col: str, am
     month missing on one side contributes 0 for that side. A NULL amount makes the quarter's
     total NULL. Returns ``yearqtr, value``.
     """
-    small = bounded_broadcast(series.select("month", amount_col))
+    small = series.select("month", amount_col)
     if how == "inner":
         total = F.col(count_col) + F.col(amount_col)
     elif how == "full":

@@ -13,7 +13,6 @@ from civic_metrics.operators.components import connected_components
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.events import (
     first_per_group, flag_initial, latest_per_group, with_previous)
-from civic_metrics.operators.joins import bounded_broadcast
 from civic_metrics.operators.ranking import top_k
 from civic_metrics.plans.enforcement import (
     HEARING_TYPE, completed_inspections, hearing_events, live, reported_cases)
@@ -103,7 +102,7 @@ def case_timeline(cases, inspections, case_events, event_types) -> DataFrame:
     Inspections and distinct live events are stacked into one narrow table and aggregated once
     per case (partial aggregation absorbs cases with huge histories), then joined to the cases.
     """
-    hearing_types = bounded_broadcast(
+    hearing_types = (
         event_types.where(F.col("type") == HEARING_TYPE).select(
             "event_type_id", F.lit(True).alias("_hearing")))
     events = drop_repeats(live(case_events).select(

@@ -9,7 +9,6 @@ from civic_metrics.functions.periods import as_date, days_between, time_of_day
 from civic_metrics.functions.text import TEST_PATTERN, TEST_PATTERN_DOLLAR_SUFFIX, not_test_record
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.events import first_per_group, with_previous
-from civic_metrics.operators.joins import bounded_broadcast
 
 # The division whose cases are reported, and the event-type class that marks a hearing.
 REPORTED_DIVISION = 3
@@ -49,7 +48,7 @@ def hearing_events(case_events: DataFrame, event_types: DataFrame,
 
     With ``distinct=False`` repeats are kept, for consumers that are insensitive to them.
     """
-    types = bounded_broadcast(
+    types = (
         event_types.where(F.col("type") == hearing_type).select("event_type_id"))
     events = (live(case_events).where(F.col("is_complete") == 1)
               .join(types, "event_type_id", "left_semi"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.periods import quarter_label_ordinal
 from civic_metrics.plans import enforcement, measures
 from civic_metrics.schemas import MEASURE_TABLE
+from civic_metrics.session import checkpoint_dir
 from civic_metrics.sources.sinks import write_table
 from civic_metrics.sources.tables import path_exists
 
@@ -61,13 +62,29 @@ def read_measure_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MEASURE_TABLE).parquet(path).select(*MEASURE_COLUMNS)
 
 
+def _indexes(table: DataFrame) -> set[str]:
+    """The measure indexes of a table, one per measure."""
+    return {row["index"] for row in table.select("index").distinct().collect()}
+
+
+def _published_indexes(spark: SparkSession, path: str) -> set[str]:
+    return _indexes(read_measure_table(spark, path))
+
+
 def publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
-    """Write the measure table partitioned by ``index``; a rerun replaces each index's rows.
+    """Write the measure table partitioned by ``index``, in place of any earlier one.
 
-    The write is one job with dynamic partition overwrite, so a run stopped before its commit
-    leaves the earlier table intact and can simply be restarted.
+    The table is small and computed once. While every published index still has rows, only
+    partitions are replaced, so a run stopped before its commit leaves the earlier table intact. An
+    index without rows must go, and then the whole table is replaced.
     """
-    write_table(table, path, partition_by=["index"])
+    checkpoint_dir(spark)
+    table = table.checkpoint()
+    if path_exists(spark, path) and not _published_indexes(spark, path) <= _indexes(table):
+        table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "index").parquet(path)
+    else:
+        write_table(table, path, partition_by=["index"])
     return read_measure_table(spark, path)
 
 
@@ -90,6 +107,10 @@ def refresh(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         return publish(spark, current, path)
+    checkpoint_dir(spark)
+    current = current.checkpoint()  # a few hundred rows, compared and then written
+    if not _published_indexes(spark, path) <= _indexes(current):
+        return publish(spark, current, path)
     published = read_measure_table(spark, path)
     # One row per measure index at most, so the list is tiny.
     touched = [r["index"] for r in changed_indexes(current, published).collect()]
@@ -102,8 +123,9 @@ def quarter_change(table: DataFrame) -> DataFrame:
     """Each dated row's value beside the same index's value one calendar quarter earlier."""
     dated = table.where(F.col("yearqtr").isNotNull()).withColumn(
         "_q", quarter_label_ordinal("yearqtr"))
-    prior = dated.select("index", (F.col("_q") + 1).alias("_q"), F.col("value").alias("previous"))
-    return dated.join(prior, ["index", "_q"], "left").select(
+    # At most one row per index and quarter, so the frame holds the previous quarter or nothing.
+    quarter_before = Window.partitionBy("index").orderBy("_q").rangeBetween(-1, -1)
+    return dated.withColumn("previous", F.max("value").over(quarter_before)).select(
         "index", "yearqtr", "value", "previous", (F.col("value") - F.col("previous")).alias("change"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.periods import as_date
 from civic_metrics.functions.text import TEST_MARKER, TEST_PATTERN, canonical_label
 from civic_metrics.operators.dedupe import drop_repeats
-from civic_metrics.operators.joins import bounded_broadcast
 from civic_metrics.plans.enforcement import HEARING_TYPE, SPAWNED_BY_INSPECTION, live
 
 
@@ -48,7 +47,7 @@ def data_quality_summary(cases, inspections, case_events, event_types, case_grid
         "undated": F.col("inspected_at").isNull(),
         "incomplete": F.col("is_complete") == 0,
     }))
-    hearing_types = bounded_broadcast(event_types.where(F.col("type") == HEARING_TYPE).select(
+    hearing_types = (event_types.where(F.col("type") == HEARING_TYPE).select(
         "event_type_id", F.lit(True).alias("_hearing")))
     typed_events = case_events.join(hearing_types, "event_type_id", "left")
     is_hearing = F.coalesce("_hearing", F.lit(False))
@@ -84,7 +83,7 @@ def classify_case_events(case_events, cases, inspections, event_types) -> DataFr
     """
     events = drop_repeats(case_events, "event_id")
     known_cases = cases.select("case_id", F.lit(True).alias("_case_ok")).dropDuplicates(["case_id"])
-    known_types = bounded_broadcast(event_types.select(
+    known_types = (event_types.select(
         "event_type_id", F.lit(True).alias("_type_ok")).dropDuplicates(["event_type_id"]))
     known_insp = inspections.select(
         F.col("inspection_id").alias("spawn_id"), F.lit(True).alias("_spawn_ok")
@@ -120,7 +119,7 @@ def judgment_label_audit(case_events, event_types) -> DataFrame:
     """Distinct hearing judgments with their canonical form and whether another stored text
     shares it.
     """
-    hearing_types = bounded_broadcast(
+    hearing_types = (
         event_types.where(F.col("type") == HEARING_TYPE).select("event_type_id"))
     hearings = drop_repeats(case_events.join(hearing_types, "event_type_id", "left_semi"),
                             "event_id").where(F.col("status").isNotNull())

@@ -29,7 +29,7 @@ def export_records_csv(df: DataFrame, folder: str) -> None:
 def read_records_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read an export written by ``export_records_csv`` back under ``schema``, failing on bad rows."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
-            .csv(folder))
+            .option("multiLine", True).csv(folder))  # text may hold line breaks
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
