@@ -11,17 +11,26 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import filterfalse
 
 from tokenizers import Tokenizer
 
-CACHED_PARTS = 400_000
+CACHED_PARTS = 800_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _SPACED = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it is printable."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + n) for n, byte in enumerate(others)}
+
+
+_LETTERS = _byte_letters()
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer file; the cache starts anew when it is full."""
 
@@ -33,41 +42,68 @@ class TextEncoder:
         self._space = "" if self._ids(["a b"])[0] == b"".join(self._ids(["a", "b"])) else " "
         self._parts: dict[str, bytes] = {}
         self._stems: dict[str, bytes] = {}
+        self._tails: dict[str, bytes] = {"": b""}
+        self._firsts: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
 
+    def _word_ids(self, stem: str, space: str) -> bytes | None:
+        """The ids of a single word, straight from the tokenizer's model; None if it is not one."""
+        normalizer = self._tokenizer.normalizer
+        word = normalizer.normalize_str(stem) if normalizer else stem
+        if not word.isalpha():
+            return None
+        letters = (space + word).encode().decode("latin-1").translate(_LETTERS)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(letters)]).tobytes()
+
     def _learn(self, missing: set[str]) -> None:
         """Encode new parts. Punctuation after a letter always starts a token of its own."""
-        cut = {}
+        rest = []
         for part in missing:
             stem = part.rstrip(PUNCTUATION)
-            cut[part] = stem if stem and stem[-1].isalpha() else part
-        stems = [stem for stem in set(cut.values()) if stem not in self._stems]
-        self._stems.update(zip(stems, self._ids([self._space + stem for stem in stems]), strict=True))
-        tails = list({part[len(stem):] for part, stem in cut.items()})
-        ends = dict(zip(tails, self._ids(tails), strict=True))
-        for part, stem in cut.items():
-            self._parts[part] = self._stems[stem] + ends[part[len(stem):]]
+            if not stem.isalpha():
+                rest.append(part)
+                continue
+            ids = self._stems.get(stem)
+            if ids is None:
+                ids = self._word_ids(stem, self._space)
+                if ids is None:
+                    rest.append(part)
+                    continue
+                self._stems[stem] = ids
+            tail = part[len(stem):]
+            if tail not in self._tails:
+                self._tails[tail] = self._ids([tail])[0]
+            self._parts[part] = ids + self._tails[tail]
+        self._parts.update(zip(rest, self._ids([self._space + part for part in rest]), strict=True))
+
+    def _first_ids(self, part: str) -> bytes:
+        """The ids of a text's first part, before which no space goes."""
+        ids = self._firsts.get(part)
+        if ids is None:
+            ids = part.isalpha() and self._word_ids(part, "") or self._ids([part])[0]
+            self._firsts[part] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._parts) > CACHED_PARTS:
             self._parts.clear()
             self._stems.clear()
-        cut = [_CUT.split(text) if _SPACED.search(text) else text.split(" ") for text in texts]
-        first = [""] * len(texts)
-        if self._space:  # no space goes before a text's first part
-            first = self._ids([parts.pop(0) for parts in cut])
-        missing: set[str] = set()
-        for parts in cut:
-            missing.update(filterfalse(self._parts.__contains__, parts))
-        if missing:
-            self._learn(missing)
-        known = self._parts.__getitem__
-        return [(start or b"") + b"".join(map(known, parts))
-                for start, parts in zip(first, cut, strict=True)]
+            self._tails = {"": b""}
+            self._firsts = {"": b""}
+        encoded = []
+        for text in texts:
+            parts = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
+            first = self._first_ids(parts.pop(0)) if self._space else b""
+            found = list(map(self._parts.get, parts))
+            if None in found:
+                self._learn({part for part, ids in zip(parts, found, strict=True) if ids is None})
+                found = map(self._parts.__getitem__, parts)
+            encoded.append(first + b"".join(found))
+        return encoded
 
 
 @lru_cache(maxsize=2)
