@@ -93,30 +93,38 @@ def _exchange(giver: list[int], taker: list[int], lengths: list[int],
     return best
 
 
-def exchange_pieces(bins: list[list[int]], lengths: list[int], capacity: int,
-                    tries: int = 200) -> list[list[int]]:
+def exchange_pieces(bins: list[list[int]], lengths: list[int], capacity: int, *, tries: int = 200,
+                    rounds: int = 20) -> list[list[int]]:
     """Empty underfull bins by exchanges that raise the sum of squared fills.
 
-    The emptiest bin gives to fuller ones, ``tries`` of them at most in one visit. Nothing is left
-    to gain once the number of bins equals the total length divided by the capacity, rounded up.
+    In each round the emptiest bins give first, to ``tries`` fuller ones at most. The search ends
+    when a round changes nothing, after ``rounds``, or when the number of bins equals the total
+    length divided by the capacity, rounded up: fewer are impossible.
     """
     fills = [sum(lengths[item] for item in items) for items in bins]
     least, used = -(-sum(fills) // capacity), len(bins)
-    open_bins = sorted((b for b in range(len(bins)) if fills[b] < capacity), key=lambda b: fills[b])
-    for giver in open_bins:
-        if used <= least:
-            break
-        takers = [b for b in reversed(open_bins) if b != giver and fills[giver] <= fills[b] < capacity]
-        for taker in takers[:tries]:
-            gain, given, returned = _exchange(bins[giver], bins[taker], lengths, capacity - fills[taker])
-            if gain:
-                bins[giver] = [i for i in bins[giver] if i not in given] + list(returned)
-                bins[taker] = [i for i in bins[taker] if i not in returned] + list(given)
-                fills[giver] -= gain
-                fills[taker] += gain
-            if not bins[giver]:
-                used -= 1
+    for _ in range(rounds):
+        changed = False
+        open_bins = sorted((b for b in range(len(bins)) if 0 < fills[b] < capacity), key=lambda b: fills[b])
+        for giver in open_bins:
+            if used <= least:
                 break
+            takers = [b for b in reversed(open_bins) if b != giver and fills[giver] <= fills[b] < capacity]
+            for taker in takers[:tries]:
+                if fills[taker] < fills[giver]:
+                    continue
+                gain, given, returned = _exchange(bins[giver], bins[taker], lengths, capacity - fills[taker])
+                if gain:
+                    bins[giver] = [i for i in bins[giver] if i not in given] + list(returned)
+                    bins[taker] = [i for i in bins[taker] if i not in returned] + list(given)
+                    fills[giver] -= gain
+                    fills[taker] += gain
+                    changed = True
+                if not bins[giver]:
+                    used -= 1
+                    break
+        if not changed or used <= least:
+            break
     return [items for items in bins if items]
 
 
