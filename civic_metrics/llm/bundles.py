@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.llm.common import staged, text_bytes
 
-BUNDLE_BYTES = 12 << 20
+BUNDLE_BYTES = 5 << 20
 
 
 def bundled(docs: DataFrame, *, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
@@ -57,6 +57,13 @@ def unpacked(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(payload).read_all()
 
 
+def one_by_one(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dictionaries; only one bundle at a time is held as Python objects."""
+    for batch in rows:
+        for row in range(batch.num_rows):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
 def with_answers(bundles: DataFrame, answers: DataFrame) -> DataFrame:
     """Bundles with all their rows of ``answers`` (column ``bundle`` and others) in one array."""
     gathered = answers.groupBy("bundle").agg(  # a bundle's answers are no more than its own questions

@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.llm.bundles import bundled, unpacked, with_answers
+from civic_metrics.llm.bundles import bundled, one_by_one, unpacked, with_answers
 from civic_metrics.llm.common import staged
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,7 +104,7 @@ def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
         return {part: [word.encode() for word in _WORDS.findall(part)] for part in parts}
 
     def list_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in rows for row in batch.to_pylist()):
+        for row in one_by_one(rows):
             texts = [text.decode() for text in unpacked(row["payload"]).column("text").to_pylist()]
             found = {word for words in words_of(texts).values() for word in words}
             found = [word.decode("latin-1") for word in found]
@@ -129,7 +129,7 @@ def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     codes = staged(short.union(long), "codes").select("word", "ids", decoded(F.col("ids"), pieces).alias("bytes"))
 
     def join_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in rows for row in batch.to_pylist()):
+        for row in one_by_one(rows):
             known = {a["word"].encode("latin-1"): (np.array(a["ids"], "<u4").tobytes(), a["bytes"].encode("latin-1"))
                      for a in row["answers"] or ()}
             table = unpacked(row["payload"])

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.llm.bundles import bundled, unpacked, with_answers
+from civic_metrics.llm.bundles import bundled, one_by_one, unpacked, with_answers
 from civic_metrics.llm.common import runs, staged
 from civic_metrics.llm.word_hash import mixed, word_keys
 
@@ -50,9 +50,20 @@ class _Words:
         self.counted = np.repeat(self.learns, self.lengths)
 
 
+def _squeezed(keys: np.ndarray) -> bytes:
+    """Ascending 32-bit keys as compressed planes of their differences' bytes."""
+    steps = np.diff(keys, prepend=np.uint32(0)).astype("<u4")
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, length: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * length, codec="zstd", asbytes=True), np.uint8)
+    return np.cumsum(planes.reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.uint32)
+
+
 def _questions(bits: int):
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle, payload in ((r["bundle"], r["payload"]) for batch in rows for r in batch.to_pylist()):
+        for bundle, payload in ((row["bundle"], row["payload"]) for row in one_by_one(rows)):
             found = _Words(payload)
             for kind, keys, places in ((0, found.words, found.word), (1, found.pairs, found.pair)):
                 counts = np.bincount(places[found.counted], minlength=len(keys)).astype(np.uint32)
@@ -62,7 +73,7 @@ def _questions(bits: int):
                 cuts = [*starts.tolist(), len(keys)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([bundle] * len(parts)), pa.array([kind] * len(parts)), pa.array(parts),
-                     pa.array([(short[a:b] >> np.uint64(16)).astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])]),
+                     pa.array([_squeezed((short[a:b] >> np.uint64(16)).astype("<u4")) for a, b in zip(cuts, cuts[1:])]),
                      pa.array([short[a:b].astype("<u2").tobytes() for a, b in zip(cuts, cuts[1:])]),
                      pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])],
                     ["bundle", "kind", "part", "high", "low", "counts"])
@@ -72,8 +83,9 @@ def _questions(bits: int):
 def _totals(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up one key range over all bundles; ``types`` and ``tokens`` stand in its first answer."""
     for table in runs(rows, ["kind", "part"]):
-        high = [np.frombuffer(one, "<u4") for one in table.column("high").to_pylist()]
-        low = np.concatenate([np.frombuffer(one, "<u2") for one in table.column("low").to_pylist()])
+        lows = [np.frombuffer(one, "<u2") for one in table.column("low").to_pylist()]
+        high = [_restored(one, len(low)) for one, low in zip(table.column("high").to_pylist(), lows, strict=True)]
+        low = np.concatenate(lows)
         counts = np.concatenate([np.frombuffer(one, np.uint32) for one in table.column("counts").to_pylist()])
         keys = np.concatenate(high).astype(np.uint64) << np.uint64(16) | low
         _, place = np.unique(keys, return_inverse=True)
@@ -137,7 +149,7 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     bundles = bundled(docs.select("doc_id", "text", learns.alias("learns")))
-    bits = max(0, int(bundles.count() - 1).bit_length())
+    bits = max(0, int(bundles.count() - 1).bit_length() - 1)
     questions = bundles.mapInArrow(
         _questions(bits), "bundle long, kind long, part long, high binary, low binary, counts binary")
     answers = staged(questions.repartition("kind", "part").sortWithinPartitions("kind", "part").mapInArrow(
@@ -148,7 +160,7 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     answered = staged(with_answers(bundles, answers.drop("types", "tokens")), "answered")
 
     def cells(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in rows for row in batch.to_pylist()):
+        for row in one_by_one(rows):
             found = _Words(row["payload"])
             words, pairs = _counts(row["answers"], 0), _counts(row["answers"], 1)
             use = found.counted
@@ -163,7 +175,7 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     weights = learn_weights([(c // GRID ** 2, c // GRID % GRID, c % GRID, n) for c, n in held_out], unknown)
 
     def scores(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in rows for row in batch.to_pylist()):
+        for row in one_by_one(rows):
             found = _Words(row["payload"])
             words, pairs = _counts(row["answers"], 0), _counts(row["answers"], 1)
             word, context = words[found.word], words[found.context]
