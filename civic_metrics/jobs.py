@@ -500,10 +500,6 @@ def ingest_permit_snapshot(spark: SparkSession, folder: str, jdbc_url: str | Non
     return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions)
 
 
-STREAMING_JOBS = [stream_case_event_ingest, stream_initial_hearings, stream_monthly_inspections,
-                  stream_permit_issuance]
-
-
 def property_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group live cases into properties linked by address or coordinates."""
     return analyses.property_groups(spark, Tables(spark, folder).cases)

@@ -1,4 +1,4 @@
-"""Join helpers: exclusions and monthly adjustments."""
+"""Join helpers: exclusions, joins that spread a hot key, and monthly adjustments."""
 
 from __future__ import annotations
 
@@ -20,6 +20,22 @@ def exclude_having(parents: DataFrame, children: DataFrame, key: str,
     return parents.join(kids.select(key), key, "left_anti")
 
 
+def join_spread(events: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "inner",
+                population: DataFrame | None = None, parts: int = 64) -> DataFrame:
+    """Join ``events`` to ``details`` on ``key``, with one key's events dealt to up to ``parts`` tasks.
+
+    A plain join sends all events of a key to one task. Here events also carry a part number, hashed
+    from ``spread_by``, and the details of a key are repeated once for each part that its events
+    fall in, so rare keys cost one or two rows and a hot one ``parts`` rows. ``how`` is ``inner``,
+    ``left`` or ``left_semi``. ``population`` may name a cheaper table with the same values of
+    ``key`` and ``spread_by`` as ``events``, such as the rows before repeats were removed.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).alias("_part")
+    used = (events if population is None else population).select(key, part).distinct()
+    return (events.select("*", part)
+            .join(used.join(details, key), [key, "_part"], how).drop("_part"))
+
+
 def add_monthly_series(monthly: DataFrame, series: DataFrame, count_col: str, amount_col: str,
                        how: str = "inner") -> DataFrame:
     """Add a hand-kept monthly series to monthly counts and total them per calendar quarter.

@@ -9,6 +9,7 @@ from civic_metrics.functions.periods import as_date, days_between, time_of_day
 from civic_metrics.functions.text import TEST_PATTERN, TEST_PATTERN_DOLLAR_SUFFIX, not_test_record
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.events import first_per_group, with_previous
+from civic_metrics.operators.joins import join_spread
 
 # The division whose cases are reported, and the event-type class that marks a hearing.
 REPORTED_DIVISION = 3
@@ -111,7 +112,8 @@ def hearings_of_reported_cases(cases: DataFrame, case_grid: DataFrame, case_even
                 .join(case_grid.select("case_id"), "case_id", "left_semi"))
     hearings = hearing_events(case_events, event_types, distinct=distinct).select(
         "event_id", "case_id", "event_at", "status")
-    return hearings.join(eligible, "case_id", "left_semi")
+    return join_spread(hearings, eligible, "case_id", "event_id", "left_semi",
+                       population=hearing_events(case_events, event_types, distinct=False))
 
 
 def hearing_records(cases: DataFrame, case_grid: DataFrame, case_events: DataFrame,
@@ -122,17 +124,19 @@ def hearing_records(cases: DataFrame, case_grid: DataFrame, case_events: DataFra
     hearing without one is an initial hearing. Keeps ``case_id``, ``event_id`` and ``event_at``
     beside the published columns for downstream analyses.
     """
-    hearings = hearings_of_reported_cases(cases, case_grid, case_events, event_types)
+    hearings = hearing_events(case_events, event_types).select(
+        "event_id", "case_id", "event_at", "status")
     # Predecessors are found among the same hearings; repeats need no removal on that side.
-    history = hearings_of_reported_cases(cases, case_grid, case_events, event_types,
-                                         distinct=False)
+    history = hearing_events(case_events, event_types, distinct=False)
     sequenced = with_previous(hearings, "case_id", "event_at", "event_id", ["status"],
                               history=history)
     case_cols = reported_cases(cases).select(
         "case_id", "is_closed", "case_number", "location", "created_at", "x", "y")
     grid = case_grid.select("case_id", "init_inspection_at", "init_inspection_status",
                             "first_inspection_at", "council_district")
-    rows = sequenced.join(case_cols, "case_id").join(grid, "case_id")
+    # Other cases' hearings drop out here, where each hearing meets the details of its case.
+    rows = join_spread(sequenced, case_cols.join(grid, "case_id"), "case_id", "event_id",
+                       population=history)
     start = F.coalesce("prev_event_at", "first_inspection_at", "created_at")
     return rows.select(
         "case_id", "event_id", "event_at",

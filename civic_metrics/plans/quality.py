@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.periods import as_date
 from civic_metrics.functions.text import TEST_MARKER, TEST_PATTERN, canonical_label
 from civic_metrics.operators.dedupe import drop_repeats
+from civic_metrics.operators.joins import join_spread
 from civic_metrics.plans.enforcement import HEARING_TYPE, SPAWNED_BY_INSPECTION, live
 
 
@@ -73,9 +74,6 @@ def data_quality_summary(cases, inspections, case_events, event_types, case_grid
     return reduce(DataFrame.unionByName, parts)
 
 
-QUARANTINE_REASONS = ["unknown_case", "unknown_type", "bad_spawn", "bad_flag"]
-
-
 def classify_case_events(case_events, cases, inspections, event_types) -> DataFrame:
     """Distinct case events with ``reason`` = the first broken rule, or NULL for clean rows.
 
@@ -88,9 +86,10 @@ def classify_case_events(case_events, cases, inspections, event_types) -> DataFr
     known_insp = inspections.select(
         F.col("inspection_id").alias("spawn_id"), F.lit(True).alias("_spawn_ok")
     ).dropDuplicates(["spawn_id"])
-    joined = (events.join(known_cases, "case_id", "left")
-              .join(known_types, "event_type_id", "left")
-              .join(known_insp, "spawn_id", "left"))
+    joined = join_spread(events, known_cases, "case_id", "event_id", "left", population=case_events)
+    joined = join_spread(joined, known_insp, "spawn_id", "event_id", "left", population=case_events)
+    joined = joined.join(known_types, "event_type_id", "left")
+
     def flag_ok(c):
         return F.coalesce(F.col(c).isin(0, 1), F.lit(False))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.periods import as_date, date_lit
+from civic_metrics.operators.joins import join_spread
 from civic_metrics.plans.analyses import district_key
 from civic_metrics.plans.enforcement import completed_inspections
 
@@ -38,7 +39,7 @@ def hearing_features(records: DataFrame, cases: DataFrame, inspections: DataFram
     first_at = initial.groupBy("case_id").agg(F.min("event_at").alias("first_at"))
     insp = completed_inspections(inspections).where(F.col("inspected_at").isNotNull()).select(
         "case_id", "inspected_at")
-    prior = (insp.join(first_at, "case_id")
+    prior = (join_spread(insp, first_at, "case_id", "inspected_at")
              .where(F.col("inspected_at") < F.col("first_at"))
              .groupBy("case_id").agg(F.count(F.lit(1)).alias("prior_inspections")))
     return (initial.join(kinds, "case_id").join(prior, "case_id", "left").select(

@@ -15,10 +15,10 @@ import posixpath
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civic_metrics.functions.periods import at_midnight, month_start, quarter_label
 from civic_metrics.functions.text import TEST_PATTERN_DOLLAR_SUFFIX, equals_ci
+from civic_metrics.operators.events import earliest_time_groups
 from civic_metrics.plans.enforcement import (
     HEARING_TYPE, SPAWNED_BY_INSPECTION, completed_inspections, reported_cases)
 from civic_metrics.plans.measures import NAME_INITIAL_HEARINGS
@@ -28,7 +28,6 @@ from civic_metrics.schemas import CASE_EVENTS, PERMIT_EVENTS
 from civic_metrics.session import checkpoint_dir, output_path
 from civic_metrics.sources.sinks import write_table
 from civic_metrics.sources.tables import Tables, is_directory, read_or_empty, table_path
-from civic_metrics.streaming.state import HEARING_DELTAS, HEARING_STATE, fold_case_hearings
 
 # Spark ignores files this much older than the newest one seen; its default of 7 days loses late files.
 MAX_FILE_AGE = "36500d"
@@ -48,8 +47,7 @@ def read_stream(spark: SparkSession, directory: str, schema, glob: str = "*.parq
     return reader.parquet(directory)
 
 
-# Session setting for the default number of files per micro-batch. Bounded batches bound the work
-# one case's state update does per batch.
+# Session setting for the default number of files per micro-batch.
 FILES_PER_TRIGGER_CONF = "civic_metrics.stream.files_per_trigger"
 
 
@@ -69,7 +67,7 @@ def _source(spark, folder, table, schema, events_dir, files_per_trigger) -> Data
 
 # Version of the checkpointed state layouts; a new layout starts new checkpoints and tables
 # instead of failing on old ones.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def _stream_home(spark: SparkSession, name: str, source: str) -> str:
@@ -155,39 +153,40 @@ def stream_monthly_inspections(spark: SparkSession, folder: str, start=None, as_
 # Initial hearings
 # ---------------------------------------------------------------------------------------------
 
+HEARING_COUNTS = "case_id BIGINT, event_at TIMESTAMP_NTZ, hearings BIGINT, batch_id BIGINT"
+
+
 def stream_initial_hearings(spark: SparkSession, folder: str, events_dir: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Maintain initial hearings per quarter while hearings arrive in any order.
 
-    Hearings of eligible cases are de-duplicated and folded per case (``fold_case_hearings``);
-    the corrections of each batch are written to a table partitioned by batch id, so a replayed
-    batch overwrites its own rows. The measure is the sum of corrections per quarter.
+    A streaming aggregation counts distinct hearings per case and time. Each batch writes the counts
+    it changed to a table partitioned by batch id, so a replayed batch overwrites its own rows.
+    Counts only grow: the largest one of a case and time is current. The measure takes the earliest
+    time of each eligible case from them, so a late earlier hearing turns others into resets.
     """
     t = Tables(spark, folder)
     home = _stream_home(spark, "initial_hearings", events_dir or folder)
-    table = posixpath.join(home, "corrections")
+    table = posixpath.join(home, "counts")
     events = _source(spark, folder, "case_events", CASE_EVENTS, events_dir, files_per_trigger)
     hearing_types = t.event_types.where(F.col("type") == HEARING_TYPE).select("event_type_id")
-    eligible = _static(spark, reported_cases(t.cases).select("case_id")
-                       .join(t.case_grid.select("case_id"), "case_id", "left_semi").distinct())
-    hearings = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
-                .join(hearing_types, "event_type_id", "left_semi")
-                .join(eligible, "case_id", "left_semi")
-                .select("event_id", "case_id", "event_at")
-                .dropDuplicates(["event_id"]))
-    corrections = hearings.groupBy("case_id").applyInPandasWithState(
-        fold_case_hearings, HEARING_DELTAS, HEARING_STATE, "update", GroupStateTimeout.NoTimeout)
+    counts = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
+              .join(hearing_types, "event_type_id", "left_semi")
+              .select("event_id", "case_id", "event_at")
+              .dropDuplicates(["event_id"])
+              .groupBy("case_id", "event_at").agg(F.count(F.lit(1)).alias("hearings")))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        per_quarter = batch.groupBy(quarter_label("event_at").alias("yearqtr")).agg(
-            F.sum("delta").alias("delta")).withColumn("batch_id", F.lit(batch_id))
-        write_table(per_quarter, table, partition_by=["batch_id"])
+        write_table(batch.withColumn("batch_id", F.lit(batch_id)), table, partition_by=["batch_id"])
 
-    _run(corrections.writeStream.outputMode("update").foreachBatch(record),
+    _run(counts.writeStream.outputMode("update").foreachBatch(record),
          posixpath.join(home, "checkpoint"))
-    totals = read_or_empty(spark, table, "yearqtr STRING, delta BIGINT, batch_id BIGINT")
-    return (totals.groupBy("yearqtr").agg(F.sum("delta").alias("value"))
-            .where(F.col("value") != 0)
+    kept = read_or_empty(spark, table, HEARING_COUNTS)
+    eligible = (reported_cases(t.cases).select("case_id")
+                .join(t.case_grid.select("case_id"), "case_id", "left_semi"))
+    initial = earliest_time_groups(kept, "case_id", "event_at", {"hearings": F.max("hearings")})
+    return (initial.join(eligible, "case_id", "left_semi")
+            .groupBy(quarter_label("event_at").alias("yearqtr")).agg(F.sum("hearings").alias("value"))
             .withColumn("kpi_name", F.lit(NAME_INITIAL_HEARINGS)))
 
 
@@ -244,4 +243,4 @@ def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | N
 
 
 __all__ = ["read_stream", "stream_case_event_ingest", "stream_monthly_inspections",
-           "stream_initial_hearings", "stream_permit_issuance", "fold_case_hearings"]
+           "stream_initial_hearings", "stream_permit_issuance"]

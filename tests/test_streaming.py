@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,28 @@ def test_files_per_trigger_from_session(stream_spark, data_dir, tmp_path):
                if not n.startswith(".")]
     assert len(commits) == 3
     assert got == _rows(jobs.kpi_initial_hearings(spark, folder))
+
+
+def _deliver(part, scratch, target, days_old: int = 0) -> None:
+    """Write ``part`` as one file ``target`` that was last changed ``days_old`` days ago."""
+    part.coalesce(1).write.parquet(str(scratch))
+    name = next(n for n in os.listdir(scratch) if n.endswith(".parquet"))
+    os.replace(scratch / name, target)
+    changed = time.time() - days_old * 86_400
+    os.utime(target, (changed, changed))
+
+
+def test_late_file_with_an_old_date_counts(stream_spark, data_dir, tmp_path):
+    """A file may be copied in long after it was made; another window starts from its own state."""
+    spark = stream_spark
+    folder = os.path.join(data_dir, "sf0.001")
+    events = spark.read.parquet(os.path.join(folder, "case_events.parquet"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _deliver(events.where("event_id % 2 = 0"), tmp_path / "even", landing / "new.parquet")
+    jobs.stream_monthly_inspections(spark, folder, events_dir=str(landing)).collect()
+    _deliver(events.where("event_id % 2 = 1"), tmp_path / "odd", landing / "old.parquet", days_old=40)
+    streamed = _rows(jobs.stream_monthly_inspections(spark, folder, events_dir=str(landing)))
+    assert streamed == _rows(jobs.monthly_inspection_counts(spark, folder))
+    shorter = _rows(jobs.stream_monthly_inspections(spark, folder, as_of="2013-12-31", events_dir=str(landing)))
+    assert 0 < len(shorter) < len(streamed)
