@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def drop_repeats(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` for extracts whose rows equal in ``key`` are exact copies.
 
-    Planned as a hash aggregate on ``key`` with a map-side partial step, so even a row copied
-    very many times collapses before the shuffle.
+    A map-side partial step collapses copies before the shuffle. With text columns Spark plans it as
+    a sort aggregate, so select the columns needed first.
     """
     return df.dropDuplicates([key])
 
