@@ -11,10 +11,12 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 from tokenizers import Tokenizer
 
 CACHED_PARTS = 800_000
+TEXTS_AT_ONCE = 200
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _SPACED = re.compile(r"\s ")
@@ -29,6 +31,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 _LETTERS = _byte_letters()
+_LETTERS_OF_LINES = _LETTERS | {ord("\n"): "\n"}
 
 
 class TextEncoder:
@@ -49,30 +52,30 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
 
-    def _word_ids(self, stem: str, space: str) -> bytes | None:
-        """The ids of a single word, straight from the tokenizer's model; None if it is not one."""
-        normalizer = self._tokenizer.normalizer
-        word = normalizer.normalize_str(stem) if normalizer else stem
-        if not word.isalpha():
-            return None
-        letters = (space + word).encode().decode("latin-1").translate(_LETTERS)
-        return array("I", [token.id for token in self._tokenizer.model.tokenize(letters)]).tobytes()
+    def _word_ids(self, stems: list[str], space: str) -> list[bytes | None]:
+        """The ids of single words, straight from the tokenizer's model; None for what is not one."""
+        words, normalizer = stems, self._tokenizer.normalizer
+        if normalizer:
+            words = normalizer.normalize_str(" ".join(stems)).split(" ")
+            if len(words) != len(stems):
+                words = list(map(normalizer.normalize_str, stems))
+        letters = "\n".join(words).encode().decode("latin-1").translate(_LETTERS_OF_LINES).split("\n")
+        start, tokenize = space.translate(_LETTERS), self._tokenizer.model.tokenize
+        return [array("I", [token.id for token in tokenize(start + spelt)]).tobytes() if word.isalpha() else None
+                for word, spelt in zip(words, letters, strict=True)]
 
     def _learn(self, missing: set[str]) -> None:
         """Encode new parts. Punctuation after a letter always starts a token of its own."""
+        stem_of = {part: part.rstrip(PUNCTUATION) for part in missing}
+        stems = [stem for stem in set(stem_of.values()).difference(self._stems) if stem.isalpha()]
+        if stems:
+            self._stems.update(zip(stems, self._word_ids(stems, self._space), strict=True))
         rest = []
-        for part in missing:
-            stem = part.rstrip(PUNCTUATION)
-            if not stem.isalpha():
-                rest.append(part)
-                continue
+        for part, stem in stem_of.items():
             ids = self._stems.get(stem)
             if ids is None:
-                ids = self._word_ids(stem, self._space)
-                if ids is None:
-                    rest.append(part)
-                    continue
-                self._stems[stem] = ids
+                rest.append(part)
+                continue
             tail = part[len(stem):]
             if tail not in self._tails:
                 self._tails[tail] = self._ids([tail])[0]
@@ -83,26 +86,27 @@ class TextEncoder:
         """The ids of a text's first part, before which no space goes."""
         ids = self._firsts.get(part)
         if ids is None:
-            ids = part.isalpha() and self._word_ids(part, "") or self._ids([part])[0]
+            ids = part.isalpha() and self._word_ids([part], "")[0] or self._ids([part])[0]
             self._firsts[part] = ids
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._parts) > CACHED_PARTS:
-            self._parts.clear()
-            self._stems.clear()
-            self._tails = {"": b""}
-            self._firsts = {"": b""}
-        encoded = []
-        for text in texts:
-            parts = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
-            first = self._first_ids(parts.pop(0)) if self._space else b""
-            found = list(map(self._parts.get, parts))
-            if None in found:
-                self._learn({part for part, ids in zip(parts, found, strict=True) if ids is None})
-                found = map(self._parts.__getitem__, parts)
-            encoded.append(first + b"".join(found))
+        encoded: list[bytes] = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self._parts) > CACHED_PARTS:
+                self._parts.clear()
+                self._stems.clear()
+                self._tails = {"": b""}
+                self._firsts = {"": b""}
+            split = [_CUT.split(text) if _SPACED.search(text) else text.split(" ")
+                     for text in texts[start:start + TEXTS_AT_ONCE]]
+            firsts = [self._first_ids(parts.pop(0)) if self._space else b"" for parts in split]
+            missing = set(chain.from_iterable(split)).difference(self._parts)
+            if missing:
+                self._learn(missing)
+            encoded += [first + b"".join(map(self._parts.__getitem__, parts))
+                        for first, parts in zip(firsts, split, strict=True)]
         return encoded
 
 
