@@ -43,10 +43,14 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         # Some tokenizers drop white space, others make it part of the following token.
         self._space = "" if self._ids(["a b"])[0] == b"".join(self._ids(["a", "b"])) else " "
-        self._parts: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
+        self._newline = self._ids(["\n"])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Parts and words by what stands in front of them: a space, or the start of a text or line.
+        self._parts: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+        self._stems: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
         self._tails: dict[str, bytes] = {"": b""}
-        self._firsts: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -64,48 +68,52 @@ class TextEncoder:
         return [array("I", [token.id for token in tokenize(start + spelt)]).tobytes() if word.isalpha() else None
                 for word, spelt in zip(words, letters, strict=True)]
 
-    def _learn(self, missing: set[str]) -> None:
+    def _learn_lines(self, missing: set[str], space: str) -> set[str]:
+        """Encode new parts that reach over single line breaks; return the other ones."""
+        parts, starts = self._parts[space], self._parts[""]
+        broken = {part: part.split() for part in missing if "\n" in part}
+        broken = {part: lines for part, lines in broken.items() if len(lines) > 1 and "\n".join(lines) == part}
+        if not broken:
+            return missing
+        self._learn({lines[0] for lines in broken.values()}.difference(parts), space)
+        self._learn({line for lines in broken.values() for line in lines[1:]}.difference(starts), "")
+        for part, lines in broken.items():
+            parts[part] = self._newline.join([parts[lines[0]], *map(starts.__getitem__, lines[1:])])
+        return missing.difference(parts)
+
+    def _learn(self, missing: set[str], space: str) -> None:
         """Encode new parts. Punctuation after a letter always starts a token of its own."""
+        missing = self._learn_lines(missing, space)
+        parts, known = self._parts[space], self._stems[space]
         stem_of = {part: part.rstrip(PUNCTUATION) for part in missing}
-        stems = [stem for stem in set(stem_of.values()).difference(self._stems) if stem.isalpha()]
+        stems = [stem for stem in set(stem_of.values()).difference(known) if stem.isalpha()]
         if stems:
-            self._stems.update(zip(stems, self._word_ids(stems, self._space), strict=True))
+            known.update(zip(stems, self._word_ids(stems, space), strict=True))
         rest = []
         for part, stem in stem_of.items():
-            ids = self._stems.get(stem)
+            ids = known.get(stem)
             if ids is None:
                 rest.append(part)
                 continue
             tail = part[len(stem):]
             if tail not in self._tails:
                 self._tails[tail] = self._ids([tail])[0]
-            self._parts[part] = ids + self._tails[tail]
-        self._parts.update(zip(rest, self._ids([self._space + part for part in rest]), strict=True))
-
-    def _first_ids(self, part: str) -> bytes:
-        """The ids of a text's first part, before which no space goes."""
-        ids = self._firsts.get(part)
-        if ids is None:
-            ids = part.isalpha() and self._word_ids([part], "")[0] or self._ids([part])[0]
-            self._firsts[part] = ids
-        return ids
+            parts[part] = ids + self._tails[tail]
+        parts.update(zip(rest, self._ids([space + part for part in rest]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         encoded: list[bytes] = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            if len(self._parts) > CACHED_PARTS:
-                self._parts.clear()
-                self._stems.clear()
-                self._tails = {"": b""}
-                self._firsts = {"": b""}
+            if sum(map(len, self._parts.values())) > CACHED_PARTS:
+                self._forget()
             split = [_CUT.split(text) if _SPACED.search(text) else text.split(" ")
                      for text in texts[start:start + TEXTS_AT_ONCE]]
-            firsts = [self._first_ids(parts.pop(0)) if self._space else b"" for parts in split]
-            missing = set(chain.from_iterable(split)).difference(self._parts)
-            if missing:
-                self._learn(missing)
-            encoded += [first + b"".join(map(self._parts.__getitem__, parts))
+            firsts = [parts.pop(0) for parts in split]
+            self._learn(set(firsts).difference(self._parts[""]), "")
+            self._learn(set(chain.from_iterable(split)).difference(self._parts[self._space]), self._space)
+            start_ids, ids = self._parts[""].__getitem__, self._parts[self._space].__getitem__
+            encoded += [start_ids(first) + b"".join(map(ids, parts))
                         for first, parts in zip(firsts, split, strict=True)]
         return encoded
 
