@@ -43,17 +43,18 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         often = np.bincount(ids)
         symbols = np.flatnonzero(often)
-        number = np.zeros(len(often), np.uint32)
+        number = np.zeros(len(often), np.uint16 if len(symbols) <= 1 << 16 else np.uint32)
         number[symbols] = np.arange(len(symbols))
         row, planes, zeros, counts = number[ids], [], [], []
         for level in reversed(range(max(1, int(len(symbols) - 1).bit_length()))):
-            ones = (row >> np.uint32(level)) & np.uint32(1) != 0
-            low, high = row[~ones], row[ones]
+            ones = row & row.dtype.type(1 << level) != 0
             planes.append(np.packbits(ones))
-            zeros.append(len(low))
-            sums = np.add.reduceat(ones, np.arange(0, len(ones), STEP), dtype=np.uint32)
+            zeros.append(len(ones) - int(np.count_nonzero(ones)))
+            blocks = np.zeros((-(-len(ones) // STEP), STEP // 8), np.uint8)
+            blocks.ravel()[:len(planes[-1])] = planes[-1]
+            sums = np.bitwise_count(blocks.view(np.uint64)).sum(axis=1, dtype=np.uint32)
             counts.append(np.concatenate([[0], np.cumsum(sums)[:-1]]).astype(np.uint32))
-            row = np.concatenate([low, high])
+            row = np.concatenate([row.compress(~ones), row.compress(ones)])
         return cls(len(ids), symbols.astype(np.uint32), planes, zeros, counts)
 
     def _ones(self, plane: int, place: int) -> int:
@@ -109,11 +110,11 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order: the planes' sorting is undone from the last plane to the first."""
-        row = np.zeros(self.length, np.uint32)
+        row = np.zeros(self.length, np.uint16 if len(self.symbols) <= 1 << 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones, earlier = np.unpackbits(plane, count=self.length).view(bool), np.empty_like(row)
-            earlier[~ones] = row[:zeros]
-            earlier[ones] = row[zeros:] | np.uint32(1 << level)
+            earlier[np.flatnonzero(~ones)] = row[:zeros]
+            earlier[np.flatnonzero(ones)] = row[zeros:] | row.dtype.type(1 << level)
             row = earlier
         return self.symbols[row]
 
