@@ -8,6 +8,7 @@ the shared checkpoint folder, so a lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civic_metrics.llm import overlap_join, packing, quality_model, quality_votes
 from civic_metrics.llm.common import read_table, staged
@@ -26,9 +27,21 @@ def keep_good_votes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    first = overlap_join.components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a key of their own, written with them.
+    A row without an id stays unless it is a copy of another. Texts without words are copies of each
+    other only if their ids and texts are equal.
+    """
+    rows = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = overlap_join.components(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id", (F.col("n_shingles") == 0).alias("wordless"))
+    ids = rows.select("row_key", "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.when(F.col("wordless"), F.struct("doc_id", "text_key")), F.when(~F.col("wordless"), F.col("component_id"))
+    first = (ids.join(groups, "row_key").groupBy(same[0].alias("equal"), same[1].alias("near"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+             .select("first.row_key"))
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
