@@ -5,7 +5,7 @@ other document is cut. Pieces are dealt to tasks in equal shares, large enough t
 packing loses at most a fraction of a sequence. A task first puts every piece, longest first, where
 it leaves the smallest gap. A local search then exchanges pieces between underfull sequences, one
 for one or two for one, or moves them, so that the sum of squared fills grows until a sequence is
-empty.
+empty. Partners are looked up among all underfull sequences, until no such exchange is left.
 
 Defined results for odd input: a null or empty text has its end token only; repeated rows and null
 ids are packed like other rows; an empty table gives an empty result.
@@ -77,54 +77,83 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(giver: list[int], taker: list[int], lengths: list[int],
-              gap: int) -> tuple[int, tuple[int, ...], tuple[int, ...]]:
-    """The exchange that fills ``taker`` most: its gain, what it gets and what it gives back."""
-    best: tuple[int, tuple[int, ...], tuple[int, ...]] = (0, (), ())
-    back = {0: ()} | {lengths[item]: (item,) for item in taker}
-    offers = [(item,) for item in giver] + list(combinations(giver, 2))
-    for offer in offers:
-        size = sum(lengths[item] for item in offer)
-        for length, returned in back.items():
-            if best[0] < size - length <= gap:
-                best = (size - length, offer, returned)
-                if best[0] == gap:
-                    return best
-    return best
-
-
-def exchange_pieces(bins: list[list[int]], lengths: list[int], capacity: int, *, tries: int = 200,
-                    rounds: int = 20) -> list[list[int]]:
+class _OpenBins:
+    """Underfull bins by the length of a piece they could give back (0: none) and by their gap."""
+
+    def __init__(self) -> None:
+        self._bins: dict[tuple[int, int], dict[int, tuple[int, ...]]] = defaultdict(dict)
+        self._gaps: dict[int, int] = defaultdict(int)  # by length; bit g is set while a bin has a gap of g
+
+    def add(self, place: int, items: list[int], lengths: list[int], gap: int) -> None:
+        for length, back in ({0: ()} | {lengths[item]: (item,) for item in items}).items():
+            self._bins[length, gap][place] = back
+            self._gaps[length] |= 1 << gap
+
+    def remove(self, place: int, items: list[int], lengths: list[int], gap: int) -> None:
+        for length in {0} | {lengths[item] for item in items}:
+            del self._bins[length, gap][place]
+            if not self._bins[length, gap]:
+                del self._bins[length, gap]
+                self._gaps[length] &= ~(1 << gap)
+
+    def best_exchange(self, giver: list[int], lengths: list[int],
+                      gap: int) -> tuple[int, int, tuple[int, ...], tuple[int, ...]] | None:
+        """The largest gain for a bin with at most ``gap``: the gain, the bin, what it gets and gives back."""
+        alike: dict[int, list[int]] = defaultdict(list)
+        for item in giver:
+            alike[lengths[item]].append(item)
+        some = [item for items in alike.values() for item in items[:2]]  # a pair needs no more of one length
+        offers = {lengths[a] + lengths[b]: (a, b) for a, b in combinations(some, 2)}
+        offers |= {length: (items[0],) for length, items in alike.items()}
+        most, found = 0, None
+        for size, offer in offers.items():
+            for gain in range(min(size, gap), most, -1):
+                fitting = (self._gaps.get(size - gain, 0) & ((2 << gap) - 1)) >> gain
+                if fitting:
+                    most = gain
+                    found = size - gain, gain + (fitting & -fitting).bit_length() - 1, offer
+                    break
+        if found is None:
+            return None
+        place, back = next(iter(self._bins[found[:2]].items()))
+        return most, place, found[2], back
+
+
+def exchange_pieces(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty underfull bins by exchanges that raise the sum of squared fills.
 
-    In each round the emptiest bins give first, to ``tries`` fuller ones at most. The search ends
-    when a round changes nothing, after ``rounds``, or when the number of bins equals the total
-    length divided by the capacity, rounded up: fewer are impossible.
+    In each round the emptiest bins give first, each to any bin at least as full. The search ends
+    when a round changes nothing, or when the number of bins equals the total length divided by the
+    capacity, rounded up: fewer are impossible.
     """
     fills = [sum(lengths[item] for item in items) for items in bins]
-    least, used = -(-sum(fills) // capacity), len(bins)
-    for _ in range(rounds):
+    least, used, changed = -(-sum(fills) // capacity), len(bins), True
+    partners = _OpenBins()
+    for place, items in enumerate(bins):
+        if fills[place] < capacity:
+            partners.add(place, items, lengths, capacity - fills[place])
+    while changed and used > least:
         changed = False
-        open_bins = sorted((b for b in range(len(bins)) if 0 < fills[b] < capacity), key=lambda b: fills[b])
-        for giver in open_bins:
+        for giver in sorted((b for b in range(len(bins)) if 0 < fills[b] < capacity), key=lambda b: fills[b]):
             if used <= least:
                 break
-            takers = [b for b in reversed(open_bins) if b != giver and fills[giver] <= fills[b] < capacity]
-            for taker in takers[:tries]:
-                if fills[taker] < fills[giver]:
-                    continue
-                gain, given, returned = _exchange(bins[giver], bins[taker], lengths, capacity - fills[taker])
-                if gain:
-                    bins[giver] = [i for i in bins[giver] if i not in given] + list(returned)
-                    bins[taker] = [i for i in bins[taker] if i not in returned] + list(given)
-                    fills[giver] -= gain
-                    fills[taker] += gain
-                    changed = True
-                if not bins[giver]:
-                    used -= 1
-                    break
-        if not changed or used <= least:
-            break
+            if fills[giver] == capacity:
+                continue
+            partners.remove(giver, bins[giver], lengths, capacity - fills[giver])
+            while bins[giver] and (found := partners.best_exchange(bins[giver], lengths, capacity - fills[giver])):
+                gain, taker, given, returned = found
+                partners.remove(taker, bins[taker], lengths, capacity - fills[taker])
+                bins[giver] = [i for i in bins[giver] if i not in given] + list(returned)
+                bins[taker] = [i for i in bins[taker] if i not in returned] + list(given)
+                fills[giver] -= gain
+                fills[taker] += gain
+                if fills[taker] < capacity:
+                    partners.add(taker, bins[taker], lengths, capacity - fills[taker])
+                changed = True
+            if bins[giver]:
+                partners.add(giver, bins[giver], lengths, capacity - fills[giver])
+            else:
+                used -= 1
     return [items for items in bins if items]
 
 
