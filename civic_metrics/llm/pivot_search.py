@@ -4,7 +4,9 @@ A bounded sample of vectors serves as pivots, and every vector belongs to the ce
 pivot. For a query ``q`` and a member ``x`` of the cell of ``p``, ``q.x`` differs from ``q.p`` by at
 most ``|q|`` times the distance of ``x`` from ``p``. Each cell's radius and its smallest distances
 therefore tell which cells can hold one of a query's ``k`` best vectors; the query is sent to these
-only and solved there exactly. Cells with many vectors are cut into blocks of ``block_rows``.
+only and solved there exactly. Cells with many vectors are cut into blocks of about ``block_rows``,
+and the queries sent to a cell into parts of about ``query_rows``. Every block meets every part in a
+group of its own, so memory is bounded on both sides however little the bounds rule out.
 
 Defined results for odd input: vectors that are null or hold a null or non-finite component, and
 rows without an id, take no part; of rows that share an id the smallest vector counts; missing
@@ -24,6 +26,7 @@ from civic_metrics.llm.common import runs, staged
 
 PIVOTS = 64
 BLOCK_ROWS = 8_192
+QUERY_ROWS = 8_192
 
 
 def quantised(column: str, scale: int = 256) -> Column:
@@ -52,15 +55,21 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
-def top_k(vectors: DataFrame, is_query: Column, *, k: int, pivots: int = PIVOTS,
-          block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``query_id, rank, vec_id, score`` of the ``k`` best other vectors for every query.
+def _repeats(copies: np.ndarray, limit: int = 10_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every entry as often as ``copies`` says, with the number of the copy, ``limit`` at a time."""
+    ends = np.cumsum(copies)
+    for start in range(0, int(copies.sum()), limit):
+        place = np.arange(start, min(start + limit, int(ends[-1])))
+        entry = np.searchsorted(ends, place, side="right")
+        yield entry, place - (ends - copies)[entry]
 
-    ``vectors`` has ``vec_id`` and ``vector`` (whole numbers). Ties go to the smaller id.
+
+def meetings(rows: DataFrame, width: int, *, k: int, pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS,
+             query_rows: int = QUERY_ROWS) -> DataFrame:
+    """The vectors and queries (``asks``) of each group (``cell``, ``block``, ``part``) to be solved.
+
+    ``rows`` has ``vec_id``, ``vector`` of at most ``width`` components and ``is_query``.
     """
-    rows = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    rows = staged(rows.withColumn("is_query", is_query), "vectors")
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     centres = np.unique(_matrix([row["vector"] for row in sample], width), axis=0).astype(float)
     if not len(centres):
@@ -86,37 +95,63 @@ def top_k(vectors: DataFrame, is_query: Column, *, k: int, pivots: int = PIVOTS,
         radius[row["cell"]], blocks[row["cell"]] = row["radius"], -(-row["rows"] // block_rows)
     known = np.array([row["cell"] for row in close], int), np.array([row["distance"] for row in close])
 
+    def targets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of queries, each with a cell that may hold an answer."""
+        asked = np.flatnonzero(batch.column("is_query").to_numpy(zero_copy_only=False))
+        if not len(asked):
+            return asked, asked
+        table = _matrix(batch.column("vector").take(pa.array(asked)).to_pylist(), width).astype(float)
+        length, middle = np.sqrt((table ** 2).sum(1))[:, None], table @ centres.T
+        # One of the k + 1 surest vectors may be the query itself.
+        surest = np.sort(middle[:, known[0]] - length * known[1], axis=1)[:, -(k + 1):]
+        least = surest[:, :1] if surest.shape[1] > k else np.full((len(asked), 1), -np.inf)
+        reach = middle + length * np.where(np.isfinite(radius), radius, 0)
+        query, target = np.nonzero((reach >= least - 1e-6 * (1 + np.abs(least))) & (blocks > 0))
+        return asked[query], target
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(centres), np.int64)
+        for batch in batches:
+            total += np.bincount(targets(batch)[1], minlength=len(centres))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centres))), pa.array(total)], ["cell", "queries"])
+
+    parts = np.zeros(len(centres), np.int64)
+    for row in (placed.where("is_query").mapInArrow(count, "cell long, queries long")
+                .groupBy("cell").agg(F.sum("queries").alias("queries")).collect()):
+        parts[row["cell"]] = -(-row["queries"] // query_rows)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every vector to its own block, every query to all blocks that may hold an answer."""
+        """Every vector to its own block, once per part; every query to its own part of all blocks."""
         for batch in batches:
-            cell = batch.column("cell").to_numpy()
-            ids = batch.column("vec_id").to_numpy()
-            own = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
-            places = [(np.arange(len(ids)), cell, own % blocks[cell], np.zeros(len(ids), bool))]
-            asked = np.flatnonzero(batch.column("is_query").to_numpy(zero_copy_only=False))
-            if len(asked):
-                table = _matrix(batch.column("vector").take(pa.array(asked)).to_pylist(), width).astype(float)
-                length, middle = np.sqrt((table ** 2).sum(1))[:, None], table @ centres.T
-                # One of the k + 1 surest vectors may be the query itself.
-                surest = np.sort(middle[:, known[0]] - length * known[1], axis=1)[:, -(k + 1):]
-                least = surest[:, :1] if surest.shape[1] > k else np.full((len(asked), 1), -np.inf)
-                reach = middle + length * np.where(np.isfinite(radius), radius, 0)
-                query, target = np.nonzero((reach >= least - 1e-6 * (1 + np.abs(least))) & (blocks > 0))
-                again = blocks[target]
-                part = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
-                places.append((np.repeat(asked[query], again), np.repeat(target, again), part,
-                               np.ones(len(part), bool)))
-            row, cell, block, asks = (np.concatenate(column) for column in zip(*places, strict=True))
-            take = pa.array(row)
-            for start in range(0, len(row), 10_000):
-                some = slice(start, start + 10_000)
+            cell, ids = batch.column("cell").to_numpy(), batch.column("vec_id").to_numpy()
+            spread = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
+            query, target = targets(batch)
+            row, cell = np.concatenate([np.arange(len(ids)), query]), np.concatenate([cell, target])
+            asks = np.arange(len(row)) >= len(ids)
+            own = spread[row] % np.maximum(np.where(asks, parts[cell], blocks[cell]), 1)
+            for entry, copy in _repeats(np.where(asks, blocks[cell], parts[cell])):
+                take, asking = pa.array(row[entry]), asks[entry]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell[some]), pa.array(block[some]), pa.array(asks[some]),
-                     batch.column("vec_id").take(take[some]), batch.column("vector").take(take[some])],
-                    ["cell", "block", "asks", "vec_id", "vector"])
+                    [pa.array(cell[entry]), pa.array(np.where(asking, copy, own[entry])),
+                     pa.array(np.where(asking, own[entry], copy)), pa.array(asking),
+                     batch.column("vec_id").take(take), batch.column("vector").take(take)],
+                    ["cell", "block", "part", "asks", "vec_id", "vector"])
+
+    return placed.mapInArrow(send, "cell long, block long, part long, asks boolean, vec_id long, vector array<long>")
+
+
+def top_k(vectors: DataFrame, is_query: Column, *, k: int, pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS,
+          query_rows: int = QUERY_ROWS) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of the ``k`` best other vectors for every query.
+
+    ``vectors`` has ``vec_id`` and ``vector`` (whole numbers). Ties go to the smaller id.
+    """
+    rows = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    rows = staged(rows.withColumn("is_query", is_query), "vectors")
+    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["cell", "block"]):
+        for table in runs(batches, ["cell", "block", "part"]):
             asks = table.column("asks").to_numpy()
             ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector").to_pylist(), width)
             order = np.argsort(ids[~asks])
@@ -133,8 +168,8 @@ def top_k(vectors: DataFrame, is_query: Column, *, k: int, pivots: int = PIVOTS,
                     [pa.array(names[query]), pa.array(mine[best]), pa.array(score[query, best])],
                     ["query_id", "vec_id", "score"])
 
-    sent = placed.mapInArrow(send, "cell long, block long, asks boolean, vec_id long, vector array<long>")
-    found = (sent.repartition("cell", "block").sortWithinPartitions("cell", "block")
+    groups = meetings(rows, width, k=k, pivots=pivots, block_rows=block_rows, query_rows=query_rows)
+    found = (groups.repartition("cell", "block", "part").sortWithinPartitions("cell", "block", "part")
              .mapInArrow(solve, "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
