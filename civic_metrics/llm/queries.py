@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.llm import (byte_pairs, html_text, language_model, overlap_join, packing, pivot_search,
-                               quality_model, quality_votes, unigram_counts, wavelet)
+from civic_metrics.llm import (byte_pairs, contamination, filter_audit, html_text, language_model, overlap_join,
+                               packing, pivot_search, quality_model, quality_votes, unigram_counts, wavelet, whitening)
 from civic_metrics.llm.common import id_hash, read_table
 from civic_metrics.session import checkpoint_dir
 
@@ -86,3 +86,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html_text.main_text(read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per source, in all 120 orders they can be applied in."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, at unit variance."""
+    table = read_table(spark, folder, "embeddings")
+    return whitening.whiten(table.where(pivot_search.usable("embedding")).select(
+        "vec_id", pivot_search.quantised("embedding").alias("vector")), components=4)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and which items these are."""
+    found = contamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hits = F.aggregate("passages", F.lit(0).cast("long"), lambda total, passage: total + passage.words)
+    return found.select("doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
