@@ -395,6 +395,17 @@ def export_staff_permits_csv(spark: SparkSession, folder: str, as_of=None) -> Da
     return read_records_csv(spark, target, records.schema)
 
 
+def export_hearings_csv(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Export the hearings of reported cases to ``hearings_<as_of>``, in case-number order, and read
+    them back."""
+    _, as_of = window(spark, None, as_of)
+    t = Tables(spark, folder)
+    rows = enforcement.hearing_list(t.cases, t.case_grid, t.case_events, t.event_types)
+    target = _out(spark, f"hearings_{as_of}")
+    export_records_csv(rows, target)
+    return read_records_csv(spark, target, rows.schema)
+
+
 def publish_measures(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
     """Compute all measures, publish them partitioned by index, export the approval records."""
     start, as_of = window(spark, start, as_of)

@@ -6,10 +6,11 @@ a row_number window would pull an entity's whole history into one task.
 
 ``with_previous`` attaches, to each event, the latest event of the same entity that is strictly
 earlier in time (a backward, strict as-of lookup). It runs as a two-level prefix scan: events are
-first reduced to one row per (entity, timestamp), the carry into each calendar day is computed
-over per-day maxima, and the remaining lookup within a day is a ``lag`` over distinct timestamps
-of that (entity, day). No task ever holds more than one entity-day of distinct timestamps or one
-entity's list of days, and the result is joined back on (entity, timestamp).
+first reduced to one row per (entity, timestamp) and dealt to ranges of (entity, timestamp). Within
+a range the predecessor is a ``lag``; the last event of each (entity, range) is carried into the
+entity's next range. No task ever holds more than one range or one entity's list of ranges, however
+many events an entity has in a year, a day or a minute. The result is joined back on (entity,
+timestamp).
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civic_metrics.operators.ordering import in_ranges
+
 
 def first_per_group(df: DataFrame, key: str, order: str, tiebreak: str, columns: list[str],
                     nulls_first: bool = True) -> DataFrame:
@@ -56,17 +59,16 @@ def previous_per_time(df: DataFrame, key: str, time: str, tiebreak: str,
     fields += [F.col(p).alias(p) for p in payload]
     at_time = (df.where(F.col(time).isNotNull())
                .groupBy(key, time)
-               .agg(F.max(F.struct(*fields)).alias("_last"))
-               .withColumn("_day", F.col(time).cast("date")))
-    # Within one (key, day) the distinct timestamps are few; lag gives the strict predecessor.
-    in_day = at_time.withColumn(
-        "_prev_in_day", F.lag("_last").over(Window.partitionBy(key, "_day").orderBy(time)))
-    # Carry into each day: the last row of the key's previous active day (one row per key-day).
-    days = at_time.groupBy(key, "_day").agg(F.max("_last").alias("_day_last"))
-    carry = days.select(
-        key, "_day", F.lag("_day_last").over(Window.partitionBy(key).orderBy("_day")).alias("_carry"))
-    return (in_day.join(carry, [key, "_day"])
-            .select(key, time, F.coalesce("_prev_in_day", "_carry").alias("_prev")))
+               .agg(F.max(F.struct(*fields)).alias("_last")))
+    at_time = in_ranges(at_time, key, time)
+    in_range = at_time.withColumn(
+        "_prev_in_range", F.lag("_last").over(Window.partitionBy(key, "_range").orderBy(time)))
+    # Carry into each range: the last row of the key's previous range (one row per key and range).
+    ranges = at_time.groupBy(key, "_range").agg(F.max("_last").alias("_range_last"))
+    carry = ranges.select(
+        key, "_range", F.lag("_range_last").over(Window.partitionBy(key).orderBy("_range")).alias("_carry"))
+    return (in_range.join(carry, [key, "_range"])
+            .select(key, time, F.coalesce("_prev_in_range", "_carry").alias("_prev")))
 
 
 def with_previous(df: DataFrame, key: str, time: str, tiebreak: str, payload: list[str],

@@ -10,6 +10,7 @@ from civic_metrics.functions.text import TEST_PATTERN, TEST_PATTERN_DOLLAR_SUFFI
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.events import first_per_group, with_previous
 from civic_metrics.operators.joins import join_spread
+from civic_metrics.operators.ordering import number_in_order
 
 # The division whose cases are reported, and the event-type class that marks a hearing.
 REPORTED_DIVISION = 3
@@ -116,6 +117,24 @@ def hearings_of_reported_cases(cases: DataFrame, case_grid: DataFrame, case_even
                        population=hearing_events(case_events, event_types, distinct=False))
 
 
+def hearing_list(cases: DataFrame, case_grid: DataFrame, case_events: DataFrame,
+                 event_types: DataFrame) -> DataFrame:
+    """Hearings of reported cases as the department receives them, in case-number order.
+
+    Within a case undated hearings come first, then the earliest; ``position`` counts from 1.
+    """
+    details = (reported_cases(cases).select("case_id", "case_number", "location")
+               .join(case_grid.select("case_id"), "case_id", "left_semi"))
+    hearings = join_spread(hearing_events(case_events, event_types).select("event_id", "case_id", "event_at", "status"),
+                           details, "case_id", "event_id",
+                           population=hearing_events(case_events, event_types, distinct=False))
+    rows = hearings.select("event_id", F.col("case_number").alias("casenumber"),
+                           F.col("location").alias("streetaddress"), F.col("event_at").alias("hearing_at"),
+                           F.col("status").alias("judgment"))
+    ordered = number_in_order(rows, "casenumber", F.col("hearing_at").asc_nulls_first(), "event_id")
+    return ordered.select("position", *rows.columns)
+
+
 def hearing_records(cases: DataFrame, case_grid: DataFrame, case_events: DataFrame,
                     event_types: DataFrame) -> DataFrame:
     """Every hearing of a reported case with its previous hearing and case details.

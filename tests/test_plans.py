@@ -56,9 +56,9 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
 
 
 def test_previous_hearing_does_not_window_whole_cases(spark, data_dir):
-    """The strict previous-hearing lookup partitions its windows by (case, day), never by case
+    """The strict previous-hearing lookup partitions its windows by (case, range), never by case
     alone over raw rows, so one case with a huge history is split across tasks."""
     df = jobs.previous_hearing_asof(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
-    assert windows and any("_day" in w for w in windows)
+    assert windows and any("_range" in w for w in windows)
