@@ -18,7 +18,8 @@ from civic_metrics.operators.dedupe import count_copies
 from civic_metrics.plans import analyses, enforcement, measures, permits, publish, quality, risk
 from civic_metrics.plans.forecast import measure_forecast as forecast
 from civic_metrics.plans.ingest import monthly_series, snapshot_tables
-from civic_metrics.schemas import DEMOLITIONS, ENFORCEMENT_TABLES, PERMIT_TABLES, SOURCE_TABLES
+from civic_metrics.schemas import (
+    DEMOLITIONS, ENFORCEMENT_TABLES, MEASURE_SOURCES, PERMIT_TABLES, SOURCE_TABLES)
 from civic_metrics.session import checkpoint_dir, output_path
 from civic_metrics.sources.jdbc import read_jdbc_table
 from civic_metrics.sources.open_data import type_demolitions
@@ -489,10 +490,12 @@ def ingest_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str | None,
-              num_partitions: int | None) -> DataFrame:
+              num_partitions: int | None, jdbc_properties: dict[str, str] | None,
+              table_names: dict[str, str] | None) -> DataFrame:
     if jdbc_url:
         def read(name):
-            return read_jdbc_table(spark, jdbc_url, name, SOURCE_TABLES[name][1], num_partitions)
+            return read_jdbc_table(spark, jdbc_url, (table_names or {}).get(name, name), SOURCE_TABLES[name][1],
+                                   num_partitions, jdbc_properties)
     else:
         def read(name):
             return spark.read.parquet(table_path(folder, name))
@@ -500,15 +503,45 @@ def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str
 
 
 def ingest_enforcement_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
-                                num_partitions: int | None = None) -> DataFrame:
-    """Snapshot the code-enforcement tables (from ``jdbc_url`` when given, else from ``folder``)."""
-    return _snapshot(spark, folder, ENFORCEMENT_TABLES, jdbc_url, num_partitions)
+                                num_partitions: int | None = None, jdbc_properties: dict[str, str] | None = None,
+                                table_names: dict[str, str] | None = None) -> DataFrame:
+    """Snapshot the code-enforcement tables (from ``jdbc_url`` when given, else from ``folder``).
+
+    ``jdbc_properties`` holds the login, ``table_names`` the tables' names in the database where
+    they differ from ours.
+    """
+    return _snapshot(spark, folder, ENFORCEMENT_TABLES, jdbc_url, num_partitions, jdbc_properties, table_names)
 
 
 def ingest_permit_snapshot(spark: SparkSession, folder: str, jdbc_url: str | None = None,
-                           num_partitions: int | None = None) -> DataFrame:
-    """Snapshot the historic-district permit tables (from ``jdbc_url`` when given, else ``folder``)."""
-    return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions)
+                           num_partitions: int | None = None, jdbc_properties: dict[str, str] | None = None,
+                           table_names: dict[str, str] | None = None) -> DataFrame:
+    """Snapshot the historic-district permit tables, like ``ingest_enforcement_snapshot``."""
+    return _snapshot(spark, folder, PERMIT_TABLES, jdbc_url, num_partitions, jdbc_properties, table_names)
+
+
+def publish_measures_with_voluntary_compliance(
+        spark: SparkSession, folder: str, start=None, as_of=None, jdbc_url: str | None = None,
+        jdbc_properties: dict[str, str] | None = None, table_names: dict[str, str] | None = None) -> DataFrame:
+    """Publish all nine measures and write them as a report, with the approval records beside it.
+
+    With ``jdbc_url`` all source tables are first copied from the database, so every measure sees
+    the same rows and each table is read once. The report, ``measures_<as_of>``, is a CSV export in
+    order of index and quarter, undated rows last.
+    """
+    start, as_of = window(spark, start, as_of)
+    if jdbc_url:
+        _snapshot(spark, folder, MEASURE_SOURCES, jdbc_url, None, jdbc_properties, table_names)
+        folder = _out(spark, "snapshots")
+    t = Tables(spark, folder)
+    records = measures.staff_approval_records(t.permits, t.permit_grid, t.permit_events,
+                                              t.permit_meetings)
+    export_records_csv(records, _out(spark, f"{measures.APPROVAL_TAGS['index']}_{as_of}"))
+    table = publish.with_voluntary_compliance(publish.measure_table(t, start, as_of, records), t.cases,
+                                              t.case_closures)
+    published = publish.publish(spark, table, _out(spark, "all_measures"))
+    export_records_csv(publish.in_report_order(published), _out(spark, f"measures_{as_of}"))
+    return published
 
 
 def property_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,9 +550,10 @@ def property_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_voluntary_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    """Percent of closed historic-district cases brought into compliance by their owners."""
+    """Measure 19-2: percent of closed historic-district cases that their owners brought into
+    compliance, per quarter of closing."""
     t = Tables(spark, folder)
-    return measures.voluntary_compliance(t.cases, t.case_events)
+    return measures.voluntary_compliance(t.cases, t.case_closures)
 
 
 def measure_forecast(spark: SparkSession, folder: str, start=None, as_of=None,

@@ -1,24 +1,15 @@
--- Percent of closed historic-district cases with a live complete compliance or abatement status.
-WITH ev AS (
-    SELECT DISTINCT * FROM case_events WHERE is_deleted = 0 AND is_complete = 1
-),
-per_case AS (
-    SELECT case_id,
-           max(event_at) FILTER (WHERE lower(rtrim(event_name)) = 'case closed') AS closed_at,
-           bool_or((status ILIKE '%compli%' OR status ILIKE '%abate%')
-                   AND NOT (status ILIKE '%non-compli%' OR status ILIKE '%noncompli%'
-                            OR status ILIKE '%unabat%')) AS voluntary
-    FROM ev GROUP BY case_id
-),
-closed AS (
-    SELECT c.case_id, p.closed_at, coalesce(p.voluntary, FALSE) AS voluntary
-    FROM cases c LEFT JOIN per_case p ON p.case_id = c.case_id
-    WHERE c.is_deleted = 0 AND c.is_closed = 1 AND rtrim(c.case_number) LIKE '%-HIST'
+-- Percent of historic-district cases whose standing closure says voluntary compliance.
+WITH standing AS (
+    SELECT k.*, row_number() OVER (PARTITION BY k.case_id
+                                   ORDER BY k.closed_at DESC NULLS LAST, k.closure_id DESC) AS latest
+    FROM case_closures k JOIN cases c ON c.case_id = k.case_id AND c.is_deleted = 0
+    WHERE k.is_deleted = 0 AND k.reopened_at IS NULL AND lower(rtrim(k.department, ' ')) = 'hdlc'
 )
 SELECT '19' AS dept, '2' AS measure_number, '19-2' AS index,
        'historic_district_landmarks_commission' AS org,
        'Percent of closed enforcement cases closed due to voluntary compliance' AS measure_name,
        CAST(year(closed_at) AS VARCHAR) || ' Q' || CAST(quarter(closed_at) AS VARCHAR) AS yearqtr,
-       100.0 * count(*) FILTER (WHERE voluntary) / count(*) AS value,
+       100.0 * count(*) FILTER (WHERE upper(trim(regexp_replace(reason, '[ \t]+', ' ', 'g')))
+                                      = 'VOLUNTARY COMPLIANCE') / count(*) AS value,
        count(*) AS count
-FROM closed GROUP BY 6
+FROM standing WHERE latest = 1 GROUP BY 6

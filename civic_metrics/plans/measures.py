@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from civic_metrics import reporting
 from civic_metrics.functions.aggregates import sum_or_zero
 from civic_metrics.functions.periods import as_date, at_midnight, date_lit, month_start, quarter_label
-from civic_metrics.functions.text import TEST_PATTERN, equals_ci, matches_any
-from civic_metrics.operators.dedupe import drop_repeats
-from civic_metrics.operators.events import earliest_time_groups
+from civic_metrics.functions.text import TEST_PATTERN, canonical_label, equals_ci, matches_any
+from civic_metrics.operators.events import earliest_time_groups, latest_per_group
 from civic_metrics.operators.joins import add_monthly_series
 from civic_metrics.plans.enforcement import (
     first_inspections, hearings_of_reported_cases, inspection_events)
@@ -207,37 +206,26 @@ def staff_approval_records(permits: DataFrame, permit_grid: DataFrame, permit_ev
 NAME_VOLUNTARY_COMPLIANCE = "Percent of closed enforcement cases closed due to voluntary compliance"
 VOLUNTARY_TAGS = {"dept": "19", "measure_number": "2", "index": "19-2",
                   "org": "historic_district_landmarks_commission"}
-# Case numbers of the historic-district department end with this suffix.
-HISTORIC_CASE_SUFFIX = "-HIST"
-# The workflow event that closes a case.
-CLOSING_EVENT = "Case Closed"
-# Status fragments that deny compliance, although they contain a compliance fragment.
-NON_COMPLIANCE_FRAGMENTS = ["non-compli", "noncompli", "unabat"]
-
-
-def voluntary_compliance(cases: DataFrame, case_events: DataFrame) -> DataFrame:
-    """Share of closed historic-district cases that the owner brought into compliance.
-
-    Cases: live, closed (``is_closed = 1``), case number ending in ``-HIST``. A case counts as
-    voluntarily compliant when one of its live, complete events has a status saying compliance
-    or abatement (not a denial such as ``Non-compliant``). The period is the quarter of the
-    case's latest live, complete closing event (NULL when it has none). ``value`` is the percent,
-    ``count`` the closed cases. One aggregation over the events gives one row per case.
+# The department whose closed cases count, and the closing reason of those brought into compliance.
+HISTORIC_DEPARTMENT = "HDLC"
+VOLUNTARY_REASON = "VOLUNTARY COMPLIANCE"
+
+
+def voluntary_compliance(cases: DataFrame, case_closures: DataFrame) -> DataFrame:
+    """Share of closed historic-district cases that were closed for voluntary compliance.
+
+    A case counts as closed while it has a live closure by the department that was not reopened;
+    the latest such closure gives its reason and, as the period, the quarter of closing (NULL when
+    undated). Reasons are compared without regard to case and spacing. ``value`` is the percent,
+    ``count`` the closed cases.
     """
-    events = drop_repeats(case_events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
-                          .select("event_id", "case_id", "event_name", "event_at", "status"),
-                          "event_id")
-    complied = matches_any("status", COMPLIANCE_FRAGMENTS) & ~matches_any(
-        "status", NON_COMPLIANCE_FRAGMENTS)
-    per_case = events.groupBy("case_id").agg(
-        F.max(F.when(equals_ci("event_name", CLOSING_EVENT), F.col("event_at"))).alias("closed_at"),
-        F.max(complied.cast("int")).alias("voluntary"))
-    closed = cases.where((F.col("is_deleted") == 0) & (F.col("is_closed") == 1)
-                         & F.rtrim(F.col("case_number")).endswith(HISTORIC_CASE_SUFFIX))
-    rows = closed.select("case_id").join(per_case, "case_id", "left")
+    standing = case_closures.where((F.col("is_deleted") == 0) & F.col("reopened_at").isNull()
+                                   & equals_ci("department", HISTORIC_DEPARTMENT))
+    latest = latest_per_group(standing, "case_id", "closed_at", "closure_id", ["closed_at", "reason"])
+    rows = latest.join(cases.where(F.col("is_deleted") == 0).select("case_id"), "case_id", "left_semi")
     agg = rows.groupBy(quarter_label("closed_at").alias("yearqtr")).agg(
         F.count(F.lit(1)).alias("count"),
-        F.count_if(F.coalesce(F.col("voluntary") == 1, F.lit(False))).alias("_voluntary"))
+        F.count_if(canonical_label("reason") == VOLUNTARY_REASON).alias("_voluntary"))
     tags = [F.lit(VOLUNTARY_TAGS[k]).alias(k) for k in ("dept", "measure_number", "index", "org")]
     return agg.select(*tags, F.lit(NAME_VOLUNTARY_COMPLIANCE).alias("measure_name"), "yearqtr",
                       (F.lit(100.0) * F.col("_voluntary") / F.col("count")).alias("value"),

@@ -11,8 +11,7 @@ from civic_metrics.functions.periods import quarter_label_ordinal
 from civic_metrics.plans import enforcement, measures
 from civic_metrics.schemas import MEASURE_TABLE
 from civic_metrics.session import checkpoint_dir
-from civic_metrics.sources.sinks import write_table
-from civic_metrics.sources.tables import path_exists
+from civic_metrics.sources.versions import partitions, read_partitions, replace_partitions
 
 # Department and organisation of the code-enforcement measures (numbered 1 to 7 in this order).
 ENFORCEMENT_DEPT = "6"
@@ -58,33 +57,29 @@ def measure_table(tables, start, as_of, approval_records: DataFrame) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_measure_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MEASURE_TABLE).parquet(path).select(*MEASURE_COLUMNS)
+def with_voluntary_compliance(table: DataFrame, cases: DataFrame, case_closures: DataFrame) -> DataFrame:
+    """The eight measures of ``table`` and the voluntary-compliance measure, in the same layout."""
+    return table.unionByName(measures.voluntary_compliance(cases, case_closures))
 
 
-def _indexes(table: DataFrame) -> set[str]:
-    """The measure indexes of a table, one per measure."""
-    return {row["index"] for row in table.select("index").distinct().collect()}
+def read_measure_table(spark: SparkSession, path: str) -> DataFrame:
+    """The published table as the last complete run left it."""
+    return read_partitions(spark, path, MEASURE_TABLE, "index")
 
 
-def _published_indexes(spark: SparkSession, path: str) -> set[str]:
-    return _indexes(read_measure_table(spark, path))
+def in_report_order(table: DataFrame) -> DataFrame:
+    """Rows by index, then quarter, undated rows last."""
+    return table.orderBy("index", F.col("yearqtr").asc_nulls_last())
 
 
 def publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
     """Write the measure table partitioned by ``index``, in place of any earlier one.
 
-    The table is small and computed once. While every published index still has rows, only
-    partitions are replaced, so a run stopped before its commit leaves the earlier table intact. An
-    index without rows must go, and then the whole table is replaced.
+    The table is small and computed once. Readers see the earlier table until the new one is
+    complete, whenever a run is stopped; an index without rows is gone with the switch.
     """
     checkpoint_dir(spark)
-    table = table.checkpoint()
-    if path_exists(spark, path) and not _published_indexes(spark, path) <= _indexes(table):
-        table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "index").parquet(path)
-    else:
-        write_table(table, path, partition_by=["index"])
+    replace_partitions(spark, path, table.checkpoint(), "index", keep={})
     return read_measure_table(spark, path)
 
 
@@ -101,21 +96,19 @@ def changed_indexes(current: DataFrame, published: DataFrame) -> DataFrame:
 def refresh(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     """Merge freshly computed measures into the published table keyed by (index, yearqtr).
 
-    Only indexes whose rows changed are rewritten (whole partitions, atomically per index through
-    dynamic partition overwrite); unchanged indexes are not touched. Rerunning after a stop
-    recomputes the same difference and converges to the same table.
+    Only indexes whose rows changed are written; the files of the others stay part of the table.
+    Rerunning after a stop recomputes the same difference and converges to the same table.
     """
-    if not path_exists(spark, path):
+    published = partitions(spark, path)
+    if published is None:
         return publish(spark, current, path)
     checkpoint_dir(spark)
     current = current.checkpoint()  # a few hundred rows, compared and then written
-    if not _published_indexes(spark, path) <= _indexes(current):
-        return publish(spark, current, path)
-    published = read_measure_table(spark, path)
     # One row per measure index at most, so the list is tiny.
-    touched = [r["index"] for r in changed_indexes(current, published).collect()]
+    touched = {r["index"] for r in changed_indexes(current, read_measure_table(spark, path)).collect()}
     if touched:
-        write_table(current.where(F.col("index").isin(touched)), path, partition_by=["index"])
+        replace_partitions(spark, path, current.where(F.col("index").isin(*touched)), "index",
+                           keep={index: run for index, run in published.items() if index not in touched})
     return read_measure_table(spark, path)
 
 

@@ -54,6 +54,12 @@ DEMOLITIONS_RAW = _schema(
 DEMOLITIONS = _schema(
     "record_id STRING, address STRING, program STRING, demolition_start TS, units INT, "
     "x DOUBLE, y DOUBLE")
+CASE_CLOSURES = _schema(
+    "closure_id BIGINT, case_id BIGINT, department STRING, closed_at TS, reason STRING, "
+    "reopened_at TS, is_deleted INT")
+HEARING_DOCKETS = _schema(
+    "event_id BIGINT, notice_sent_at TS, notice_result STRING, reinspected_at TS, outcome STRING, "
+    "reset_cause STRING")
 DEMO_INSPECTIONS_RAW = _schema("month STRING, demo_inspections INT")
 LIEN_WAIVERS_RAW = _schema("month STRING, approved_lien_waivers INT")
 MONTHLY_SERIES = _schema("month DATE, amount INT")
@@ -69,12 +75,17 @@ SOURCE_TABLES: dict[str, tuple[T.StructType, str]] = {
     "permit_grid": (PERMIT_GRID, "permit_id"),
     "permit_events": (PERMIT_EVENTS, "permit_event_id"),
     "permit_meetings": (PERMIT_MEETINGS, "meeting_id"),
+    "case_closures": (CASE_CLOSURES, "closure_id"),
+    "hearing_dockets": (HEARING_DOCKETS, "event_id"),
     "demolitions": (DEMOLITIONS_RAW, "record_id"),
     "demo_inspections": (DEMO_INSPECTIONS_RAW, "month"),
     "lien_waivers": (LIEN_WAIVERS_RAW, "month"),
 }
 
 ENFORCEMENT_TABLES = ["cases", "inspections", "case_events", "event_types", "case_grid"]
+MEASURE_SOURCES = ["cases", "inspections", "case_events", "event_types", "case_grid", "case_closures", "permits",
+                   "permit_grid", "permit_events", "permit_meetings", "demolitions", "demo_inspections",
+                   "lien_waivers"]
 PERMIT_TABLES = ["permits", "permit_grid", "permit_events", "permit_meetings"]
 
 # The common layout of published measures.

@@ -47,6 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

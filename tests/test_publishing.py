@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civic_metrics import jobs, schemas
+from civic_metrics.sources.versions import partitions
 from civic_metrics.sources.open_data import read_published_demolitions, type_demolitions
 
 
@@ -18,13 +19,14 @@ def out_spark(spark, tmp_path):
     return spark
 
 
-def _partition_files(root: str) -> dict[str, float]:
+def _partition_files(spark, root: str) -> dict[str, float]:
+    """The files that make up the published table, by index and name, with their times."""
     found = {}
-    for part in os.listdir(root):
-        if part.startswith("index="):
-            for name in os.listdir(os.path.join(root, part)):
-                if name.endswith(".parquet"):
-                    found[os.path.join(part, name)] = os.path.getmtime(os.path.join(root, part, name))
+    for index, run in partitions(spark, root).items():
+        folder = os.path.join(root, "data", f"run={run}", f"index={index}")
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                found[f"index={index}/{run}/{name}"] = os.path.getmtime(os.path.join(folder, name))
     return found
 
 
@@ -50,7 +52,7 @@ def test_refresh_rewrites_only_changed_indexes(out_spark, data_dir, tmp_path):
     _copy_extract(os.path.join(data_dir, "sf0.001"), extract)
     published = jobs.publish_measures(spark, extract).collect()
     table = str(tmp_path / "out" / "measures")
-    before = _partition_files(table)
+    before = _partition_files(spark, table)
     # Demolitions feed only measure 6-6; drop one dated row with units.
     demo = spark.read.parquet(os.path.join(extract, "demolitions.parquet"))
     victim = type_demolitions(demo).where("demolition_start IS NOT NULL AND units > 0").first()
@@ -59,7 +61,7 @@ def test_refresh_rewrites_only_changed_indexes(out_spark, data_dir, tmp_path):
     new_file = [n for n in os.listdir(tmp_path / "demo_new") if n.endswith(".parquet")][0]
     shutil.copyfile(tmp_path / "demo_new" / new_file, os.path.join(extract, "demolitions.parquet"))
     refreshed = jobs.refresh_measures_incremental(spark, extract)
-    after = _partition_files(table)
+    after = _partition_files(spark, table)
     untouched = {k: v for k, v in before.items() if not k.startswith("index=6-6/")}
     assert all(after.get(k) == v for k, v in untouched.items())
     assert not any(k.startswith("index=6-6/") and after.get(k) == v for k, v in before.items())
@@ -70,9 +72,9 @@ def test_refresh_rewrites_only_changed_indexes(out_spark, data_dir, tmp_path):
     old = {(r["index"], r["yearqtr"]): (r["value"], r["count"]) for r in published}
     assert {k for k in fresh if fresh[k] != old.get(k)} <= {k for k in fresh if k[0] == "6-6"}
     # Restarting the refresh changes nothing.
-    assert _partition_files(table) == after
+    assert _partition_files(spark, table) == after
     jobs.refresh_measures_incremental(spark, extract)
-    assert _partition_files(table) == after
+    assert _partition_files(spark, table) == after
 
 
 def test_quarantine_split_is_complete(out_spark, data_dir, tmp_path):
@@ -120,3 +122,57 @@ def test_an_index_without_rows_disappears(out_spark, data_dir, tmp_path):
         shutil.copyfile(empty / part, os.path.join(extract, "demolitions.parquet"))
         left = {r["index"] for r in job(out_spark, extract).collect()}
         assert "6-6" not in left and "6-2" in left
+
+
+def _rows(df) -> set[tuple]:
+    return {tuple(row) for row in df.collect()}
+
+
+@pytest.mark.parametrize("stopped_at", ["data", "versions"])
+def test_a_stopped_run_leaves_the_earlier_table(out_spark, data_dir, tmp_path, monkeypatch, stopped_at):
+    """A run that dies while it writes the rows, or the list of them, changes nothing for readers."""
+    from pyspark.sql import DataFrameWriter
+
+    from civic_metrics.plans import publish
+
+    spark, path = out_spark, str(tmp_path / "table")
+    rows = [("6", "1", "6-1", "o", "m", "2015 Q1", 1.0, 1), ("6", "2", "6-2", "o", "m", None, 2.0, None)]
+    first = spark.createDataFrame(rows, schemas.MEASURE_TABLE)
+    later = spark.createDataFrame([("6", "3", "6-3", "o", "m", "2015 Q2", 3.0, None)], schemas.MEASURE_TABLE)
+    assert _rows(publish.publish(spark, first, path)) == set(rows)
+    write = {"data": DataFrameWriter.parquet, "versions": DataFrameWriter.json}[stopped_at]
+
+    def dies(self, target, *args, **kwargs):
+        if f"/{stopped_at}/" in target:  # some rows have arrived, but the job was not committed
+            write(self, target, *args, **kwargs)
+            os.remove(os.path.join(target, "_SUCCESS"))
+            raise KeyboardInterrupt
+        return write(self, target, *args, **kwargs)
+
+    for job in (publish.publish, publish.refresh):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(DataFrameWriter, write.__name__, dies)
+            job(spark, later, path)
+        assert _rows(publish.read_measure_table(spark, path)) == set(rows)
+    assert _rows(publish.refresh(spark, later, path)) == _rows(later)  # the restarted run
+    assert _rows(publish.publish(spark, later.limit(0), path)) == set()
+    assert _rows(publish.refresh(spark, first, path)) == set(rows)
+
+
+def test_nine_measures_from_a_database(out_spark, data_dir, tmp_path):
+    """The tables lie in an in-process database, under other names and behind a login."""
+    folder = os.path.join(data_dir, "sf0.001")
+    url = "jdbc:derby:memory:all_measures;create=true"
+    login = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "user": "clerk", "password": "made-up"}
+    names = {name: f"Extract_{name}" for name in schemas.MEASURE_SOURCES}
+    for name, table in names.items():
+        out_spark.read.parquet(os.path.join(folder, f"{name}.parquet")).write.jdbc(url, table, properties=login)
+    from_files = _rows(jobs.publish_measures_with_voluntary_compliance(out_spark, folder))
+    published = jobs.publish_measures_with_voluntary_compliance(
+        out_spark, "", jdbc_url=url, jdbc_properties=login, table_names=names)
+    assert _rows(published) == from_files and {row[2] for row in from_files} >= {"6-1", "19-1", "19-2"}
+    report = sorted((tmp_path / "out" / "measures_2016-06-30").glob("*.csv"))
+    order = [tuple(line.split(",")[2:3]) + (line.rstrip().split(",")[-3],)
+             for name in report for line in name.read_text().splitlines()[1:]]
+    assert len(order) == len(from_files)
+    assert order == sorted(order, key=lambda row: (row[0], row[1] == "NA", row[1]))

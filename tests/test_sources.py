@@ -104,16 +104,28 @@ def test_scale_conf_sizes_partitions():
     assert scale_conf(100 * 1024 ** 5)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
 
 
-def test_jdbc_split_count_follows_key_span(spark, data_dir, monkeypatch):
+def test_jdbc_reads_follow_the_rows(spark, data_dir, monkeypatch):
     from civic_metrics.sources import jdbc
 
     folder = os.path.join(data_dir, "sf0.001")
     spark.read.parquet(os.path.join(folder, "permits.parquet")).write.mode("overwrite").jdbc(
         DERBY_URL, "permits_split", properties=DERBY)
-    monkeypatch.setattr(jdbc, "KEYS_PER_PARTITION", 50)
+    monkeypatch.setattr(jdbc, "ROWS_PER_READ", 50)
     df = read_jdbc_table(spark, DERBY_URL, "permits_split", "permit_id", None, DERBY)
-    ids = spark.read.parquet(os.path.join(folder, "permits.parquet")).agg(
-        F.min("permit_id"), F.max("permit_id")).first()
-    span = ids[1] - ids[0] + 1
-    assert df.rdd.getNumPartitions() == min(jdbc.MAX_PARTITIONS, -(-span // 50))
-    assert df.count() == spark.read.parquet(os.path.join(folder, "permits.parquet")).count()
+    rows = spark.read.parquet(os.path.join(folder, "permits.parquet")).count()
+    assert df.rdd.getNumPartitions() == -(-rows // 50)
+    assert df.count() == rows
+
+
+def test_jdbc_reads_are_even_whatever_the_keys(spark):
+    """Nine tenths of the keys lie in a range of 10,000 out of four billion; some rows have no key."""
+    keys = spark.range(1_000).selectExpr("id * 4000000 - 9 AS k").union(
+        spark.range(9_000).selectExpr("3000000000 + id AS k")).union(spark.range(20).selectExpr("CAST(NULL AS BIGINT) AS k"))
+    keys.write.mode("overwrite").jdbc(DERBY_URL, "clustered", properties=DERBY)
+    df = read_jdbc_table(spark, DERBY_URL, "clustered", "k", 20, DERBY)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == df.rdd.getNumPartitions() == 20 and sum(sizes) == 10_020
+    assert min(sizes) > 350 and max(sizes) < 650
+    assert df.exceptAll(keys).count() == 0
+    keys.limit(0).write.mode("overwrite").jdbc(DERBY_URL, "no_keys", properties=DERBY)
+    assert read_jdbc_table(spark, DERBY_URL, "no_keys", "k", 20, DERBY).count() == 0
