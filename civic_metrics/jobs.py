@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics import reporting
 from civic_metrics.operators.dedupe import count_copies
-from civic_metrics.plans import analyses, enforcement, measures, permits, publish, quality, risk
+from civic_metrics.plans import (
+    analyses, case_flow, enforcement, measures, permits, places, publish, quality, risk)
 from civic_metrics.plans.forecast import measure_forecast as forecast
 from civic_metrics.plans.ingest import monthly_series, snapshot_tables
 from civic_metrics.schemas import (
     DEMOLITIONS, ENFORCEMENT_TABLES, MEASURE_SOURCES, PERMIT_TABLES, SOURCE_TABLES)
 from civic_metrics.session import checkpoint_dir, output_path
 from civic_metrics.sources.jdbc import read_jdbc_table
+from civic_metrics.sources.monthly import load_monthly_files
 from civic_metrics.sources.open_data import type_demolitions
 from civic_metrics.sources.sinks import export_records_csv, read_records_csv, write_table
 from civic_metrics.sources.tables import Tables, read_table, table_path
@@ -317,6 +319,39 @@ def distinct_cases_at_hearing(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.distinct_cases_at_hearing(_initial_summary(Tables(spark, folder)))
 
 
+def case_backlog_history(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """Open cases and their mean age at every month end, per division, with reopened cases."""
+    start, as_of = window(spark, start, as_of)
+    t = Tables(spark, folder)
+    return case_flow.case_backlog_history(t.cases, t.case_closures, start, as_of)
+
+
+def case_closing_times(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Share of cases still open after each number of days, per division."""
+    _, as_of = window(spark, None, as_of)
+    t = Tables(spark, folder)
+    return case_flow.case_closing_times(t.cases, t.case_closures, as_of)
+
+
+def workflow_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which workflow step follows which in reported cases, and the usual days between them."""
+    t = Tables(spark, folder)
+    return case_flow.workflow_bottlenecks(t.cases, t.case_events, t.event_types)
+
+
+def hearing_readiness(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Upcoming hearings with the notice and inspection since the case's last hearing."""
+    _, as_of = window(spark, None, as_of)
+    t = Tables(spark, folder)
+    return case_flow.hearing_readiness(t.cases, t.case_events, t.event_types, t.inspections, as_of)
+
+
+def cases_around_demolitions(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases near each demolition in the year before and the year after it."""
+    t = Tables(spark, folder)
+    return places.cases_around_demolitions(t.demolitions, t.cases)
+
+
 # ---------------------------------------------------------------------------------------------
 # Permit analyses
 # ---------------------------------------------------------------------------------------------
@@ -489,6 +524,13 @@ def ingest_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.checkpoint()  # types every value now, so that a malformed one fails the load
 
 
+def load_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files ``demo_inspections.csv`` and ``lien_waivers.csv`` of a folder, as the departments
+    keep them, into one table; a single bad row fails the load."""
+    return load_monthly_files(spark, {name: f"{folder.rstrip('/')}/{name}.csv" for name in
+                                      ("demo_inspections", "lien_waivers")}, _out(spark, "monthly_series"))
+
+
 def _snapshot(spark: SparkSession, folder: str, names: list[str], jdbc_url: str | None,
               num_partitions: int | None, jdbc_properties: dict[str, str] | None,
               table_names: dict[str, str] | None) -> DataFrame:

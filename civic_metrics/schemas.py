@@ -62,7 +62,7 @@ HEARING_DOCKETS = _schema(
     "reset_cause STRING")
 DEMO_INSPECTIONS_RAW = _schema("month STRING, demo_inspections INT")
 LIEN_WAIVERS_RAW = _schema("month STRING, approved_lien_waivers INT")
-MONTHLY_SERIES = _schema("month DATE, amount INT")
+LOADED_SERIES = _schema("series STRING, month DATE, amount INT")
 
 # Source tables by name, with the key column used to split parallel reads.
 SOURCE_TABLES: dict[str, tuple[T.StructType, str]] = {

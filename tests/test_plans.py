@@ -18,6 +18,8 @@ BATCH_JOBS = [
     "dataset_staff_permits", "previous_hearing_asof", "hearing_is_initial", "case_timeline",
     "latest_hearing_per_case", "permit_exclusion_breakdown", "first_inspection_age_median",
     "measures_quarter_change", "measures_trailing_year", "hearing_calendar_load",
+    "case_backlog_history", "case_closing_times", "workflow_bottlenecks", "hearing_readiness",
+    "cases_around_demolitions",
 ]
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]
 

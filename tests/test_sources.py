@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics import jobs, schemas
 from civic_metrics.sources.jdbc import SchemaMismatch, conform, read_jdbc_table
-from civic_metrics.sources.monthly import read_monthly_csv, type_monthly_series
+from civic_metrics.sources.monthly import type_monthly_series
 from civic_metrics.sources.open_data import type_demolitions
 from civic_metrics.sources.sinks import export_records_csv, read_records_csv
 
@@ -58,12 +58,24 @@ def test_monthly_series_types_by_position_and_fails_on_bad_rows(spark, tmp_path)
         df = spark.createDataFrame([bad], "Month STRING, N INT")
         with pytest.raises(Exception, match="malformed month"):
             type_monthly_series(df).collect()
-    path = tmp_path / "series.csv"
-    path.write_text("Month,Approved Lien Waivers\n2015-01-01,4\n2015-02-01,x\n")
-    with pytest.raises(Exception):
-        read_monthly_csv(spark, str(path)).collect()
-    path.write_text("Month,Approved Lien Waivers\n2015-01-01,4\n2015-02-01,0\n")
-    assert read_monthly_csv(spark, str(path)).count() == 2
+
+
+def test_one_bad_row_fails_the_whole_load(spark, tmp_path):
+    spark.conf.set("civic_metrics.output.dir", str(tmp_path / "out"))
+    (tmp_path / "demo_inspections.csv").write_text("Month,DemoInspections\n2015-01-01,7\n")
+    waivers = tmp_path / "lien_waivers.csv"
+    waivers.write_text("Month,Approved Lien Waivers\n2015-01-01,4\n2015-02-01,0\n")
+    good = {("demo_inspections", dt.date(2015, 1, 1), 7), ("lien_waivers", dt.date(2015, 1, 1), 4),
+            ("lien_waivers", dt.date(2015, 2, 1), 0)}
+    assert {tuple(r) for r in jobs.load_monthly_series(spark, str(tmp_path)).collect()} == good
+    loaded = jobs.load_monthly_series(spark, str(tmp_path))
+    # Made-up mistakes of hand-kept files: text, a fraction, a wrong date, missing and surplus fields.
+    for bad in ["2015-03-01,x", "2015-03-01,1.5", "03/01/2015,1", "2015-02-30,1", "2015-03-01", "2015-03-01,", ",3",
+                "2015-03-01,1,2"]:
+        waivers.write_text(f"Month,Approved Lien Waivers\n2015-01-01,5\n{bad}\n")
+        with pytest.raises(Exception):
+            jobs.load_monthly_series(spark, str(tmp_path)).count()
+        assert {tuple(r) for r in loaded.collect()} == good
 
 
 def test_demolition_text_is_typed_strictly(spark):
