@@ -346,6 +346,21 @@ def hearing_readiness(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     return case_flow.hearing_readiness(t.cases, t.case_events, t.event_types, t.inspections, as_of)
 
 
+def relapse_after_closure(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """How often a property is in trouble again within a year of a closed case, per reason and year."""
+    _, as_of = window(spark, None, as_of)
+    t = Tables(spark, folder)
+    checkpoint_dir(spark)
+    properties = analyses.property_groups(spark, t.cases).checkpoint()
+    return case_flow.relapse_after_closure(t.cases, t.case_closures, properties, as_of)
+
+
+def blight_hotspots(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Areas where new cases lie close together and have at least doubled within a year."""
+    _, as_of = window(spark, None, as_of)
+    return places.blight_hotspots(Tables(spark, folder).cases, as_of)
+
+
 def cases_around_demolitions(spark: SparkSession, folder: str) -> DataFrame:
     """New cases near each demolition in the year before and the year after it."""
     t = Tables(spark, folder)

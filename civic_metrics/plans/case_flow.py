@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.periods import as_date, date_lit, days_between
+from civic_metrics.functions.text import collapse_blanks
 from civic_metrics.operators.dedupe import drop_repeats
 from civic_metrics.operators.joins import join_spread
 from civic_metrics.operators.ordering import in_ranges
@@ -170,3 +171,35 @@ def workflow_bottlenecks(cases: DataFrame, case_events: DataFrame, event_types:
     return (found.join(distinct_cases, ["from_type", "to_type"])
             .join(names.toDF("from_type", "from_step"), "from_type").join(names.toDF("to_type", "to_step"), "to_type")
             .select("from_type", "to_type", "from_step", "to_step", "transitions", "cases", "median_days"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Trouble after closing
+# ---------------------------------------------------------------------------------------------
+
+def relapse_after_closure(cases: DataFrame, case_closures: DataFrame, properties: DataFrame, as_of: dt.date,
+                          days: int = 365) -> DataFrame:
+    """Closures after which the property was in trouble again within ``days``, per reason and year.
+
+    ``properties`` names each live case's property. Filings are counted per property and day, and a
+    running count over these days tells how many followed a closure, so a property with very many
+    cases is never paired with itself; the closed case's own filing is taken off.
+    """
+    filed = live(cases).select("case_id", F.unix_date(as_date("filed_at")).alias("filed")).join(
+        properties.select("case_id", "property_id"), "case_id")
+    closures = live(case_closures).where(as_date("closed_at") <= F.date_sub(date_lit(as_of), days)).select(
+        "case_id", F.unix_date(as_date("closed_at")).alias("day"), F.year("closed_at").alias("year"),
+        F.upper(collapse_blanks("reason", r"\s")).alias("reason"),
+        days_between("closed_at", "reopened_at").between(1, days).alias("reopened"))
+    closures = join_spread(closures, filed, "case_id", "day")
+    per_day = (filed.where(F.col("filed").isNotNull()).select("property_id", F.col("filed").alias("day"), F.lit(1).alias("n"))
+               .unionByName(closures.select("property_id", "day", F.lit(0).alias("n")))
+               .groupBy("property_id", "day").agg(F.sum("n").alias("n")))
+    following = F.sum("n").over(Window.partitionBy("property_id").orderBy("day").rangeBetween(1, days))
+    own = F.coalesce((F.col("filed") - F.col("day")).between(1, days), F.lit(False)).cast("int")
+    relapsed = F.coalesce("reopened", F.lit(False)) | (F.coalesce("following", F.lit(0)) > own)
+    counts = join_spread(closures.withColumn("place", F.struct("property_id", "day")),
+                         per_day.select(F.struct("property_id", "day").alias("place"), following.alias("following")),
+                         "place", "case_id").groupBy("reason", "year").agg(
+        F.count(F.lit(1)).alias("closures"), F.count_if(relapsed).alias("relapsed"))
+    return counts.withColumn("share", F.col("relapsed") / F.col("closures"))
