@@ -616,7 +616,8 @@ def kpi_voluntary_compliance(spark: SparkSession, folder: str) -> DataFrame:
 def measure_forecast(spark: SparkSession, folder: str, start=None, as_of=None,
                      horizon: int = 4) -> DataFrame:
     """Linear-trend forecast of every published measure for the next quarters."""
-    return forecast(_measure_rows(spark, folder, start, as_of), horizon)
+    _, as_of = window(spark, None, as_of)
+    return forecast(_measure_rows(spark, folder, start, as_of), horizon, as_of)
 
 
 def hearing_reset_risk_model(spark: SparkSession, folder: str, as_of=None,
@@ -629,7 +630,7 @@ def hearing_reset_risk_model(spark: SparkSession, folder: str, as_of=None,
     # Fitting passes over the features several times; a reliable checkpoint computes them once
     # and cuts the lineage, so a lost executor re-reads files instead of re-running the joins.
     checkpoint_dir(spark)
-    features = risk.hearing_features(_records(t), t.cases, t.inspections).checkpoint()
+    features = risk.hearing_features(_records(t), t.cases, t.inspections, t.hearing_dockets).checkpoint()
     return risk.reset_risk(features, cutoff)
 
 

@@ -11,7 +11,7 @@ from civic_metrics.functions.periods import quarter_label_ordinal
 from civic_metrics.plans import enforcement, measures
 from civic_metrics.schemas import MEASURE_TABLE
 from civic_metrics.session import checkpoint_dir
-from civic_metrics.sources.versions import partitions, read_partitions, replace_partitions
+from civic_metrics.sources.versions import read_partitions, replace_partitions, update_partitions
 
 # Department and organisation of the code-enforcement measures (numbered 1 to 7 in this order).
 ENFORCEMENT_DEPT = "6"
@@ -83,32 +83,14 @@ def publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
     return read_measure_table(spark, path)
 
 
-def changed_indexes(current: DataFrame, published: DataFrame) -> DataFrame:
-    """Indexes with any (index, yearqtr) row added, removed or changed (NULL-safe comparison)."""
-    keys = ["index", "yearqtr"]
-    a = current.select(*keys, F.struct(*[c for c in MEASURE_COLUMNS if c not in keys]).alias("new"))
-    b = published.select(*keys, F.struct(*[c for c in MEASURE_COLUMNS if c not in keys]).alias("old"))
-    joined = a.join(b, [a.index.eqNullSafe(b.index), a.yearqtr.eqNullSafe(b.yearqtr)], "full")
-    differs = ~F.col("new").eqNullSafe(F.col("old"))
-    return joined.where(differs).select(F.coalesce(a.index, b.index).alias("index")).distinct()
-
-
 def refresh(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     """Merge freshly computed measures into the published table keyed by (index, yearqtr).
 
-    Only indexes whose rows changed are written; the files of the others stay part of the table.
-    Rerunning after a stop recomputes the same difference and converges to the same table.
+    Only indexes with a row added, removed or changed are written; the files of the others stay part
+    of the table. Rerunning after a stop finds the same difference and gives the same table.
     """
-    published = partitions(spark, path)
-    if published is None:
-        return publish(spark, current, path)
     checkpoint_dir(spark)
-    current = current.checkpoint()  # a few hundred rows, compared and then written
-    # One row per measure index at most, so the list is tiny.
-    touched = {r["index"] for r in changed_indexes(current, read_measure_table(spark, path)).collect()}
-    if touched:
-        replace_partitions(spark, path, current.where(F.col("index").isin(*touched)), "index",
-                           keep={index: run for index, run in published.items() if index not in touched})
+    update_partitions(spark, path, current.checkpoint(), "index")  # a few hundred rows, compared and then written
     return read_measure_table(spark, path)
 
 

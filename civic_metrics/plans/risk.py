@@ -1,9 +1,10 @@
 """Risk that an upcoming initial hearing is reset, learnt from past hearings.
 
-Each initial hearing of a reported case becomes one training row: its label is whether the
-judgment was a reset, its features are known before the hearing (wait since the case was
-established, completed inspections before the hearing, council district, case type, initial
-inspection outcome, hour of the hearing). A logistic regression is fitted on hearings before a
+Each initial hearing of a reported case becomes one training row: its label is whether the clerk
+entered a reset as its outcome, its features are known before the hearing (what became of the notice
+and how many days before the hearing it was sent, whether the property was re-inspected, wait since
+the case was established, completed inspections before the hearing, council district, case type,
+initial inspection outcome, hour of the hearing). A logistic regression is fitted on hearings before a
 cut-off date with Spark MLlib (distributed optimisation, no data collected) and scores the
 hearings from the cut-off on, which are held out for evaluation.
 """
@@ -19,17 +20,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.periods import as_date, date_lit
+from civic_metrics.functions.periods import as_date, date_lit, days_between
 from civic_metrics.operators.joins import join_spread
 from civic_metrics.plans.analyses import district_key
 from civic_metrics.plans.enforcement import completed_inspections
 
-CATEGORICAL = ["district", "case_type", "inspection_result"]
-NUMERIC = ["wait_days", "prior_inspections", "hour"]
+CATEGORICAL = ["district", "case_type", "inspection_result", "notice_result"]
+NUMERIC = ["wait_days", "prior_inspections", "hour", "notice_days", "reinspected"]
 
 
-def hearing_features(records: DataFrame, cases: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Initial dated hearings with their label and pre-hearing features."""
+def hearing_features(records: DataFrame, cases: DataFrame, inspections: DataFrame, dockets: DataFrame) -> DataFrame:
+    """Initial dated hearings with their label and pre-hearing features.
+
+    Hearings whose docket names no outcome are labelled by their judgment text.
+    """
     initial = records.where((F.col("casehistory") == "Initial Hearing")
                             & F.col("event_at").isNotNull())
     kinds = cases.select("case_id", F.coalesce(F.element_at(
@@ -42,10 +46,14 @@ def hearing_features(records: DataFrame, cases: DataFrame, inspections: DataFram
     prior = (join_spread(insp, first_at, "case_id", "inspected_at")
              .where(F.col("inspected_at") < F.col("first_at"))
              .groupBy("case_id").agg(F.count(F.lit(1)).alias("prior_inspections")))
-    return (initial.join(kinds, "case_id").join(prior, "case_id", "left").select(
+    reset = F.coalesce(F.col("outcome") == "Reset", F.lower(F.col("judgment")).rlike(r"^\s*reset"), F.lit(False))
+    noticed = F.col("notice_sent_at") < F.col("event_at")
+    return (initial.join(kinds, "case_id").join(prior, "case_id", "left").join(dockets, "event_id", "left").select(
         "event_id", "case_id", "event_at", "hearingdate",
-        F.coalesce(F.lower(F.col("judgment")).rlike(r"^\s*reset"), F.lit(False))
-        .cast("double").alias("label"),
+        reset.cast("double").alias("label"),
+        F.coalesce(F.when(noticed, F.col("notice_result")), F.lit("NONE")).alias("notice_result"),
+        F.coalesce(F.when(noticed, days_between("notice_sent_at", "event_at")), F.lit(0)).cast("double").alias("notice_days"),
+        F.coalesce(F.col("reinspected_at") < F.col("event_at"), F.lit(False)).cast("double").alias("reinspected"),
         F.coalesce(F.col("daystohearing").cast("double"), F.lit(0.0)).alias("wait_days"),
         F.coalesce(F.col("prior_inspections"), F.lit(0)).cast("double").alias("prior_inspections"),
         F.coalesce(district_key("councildistrict"), F.lit("NONE")).alias("district"),

@@ -49,13 +49,30 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, column:
     """
     run = uuid.uuid4().hex
     rows.write.options(**_MARKED).partitionBy(column).parquet(posixpath.join(path, "data", f"run={run}"))
-    written = {row[column]: run for row in rows.select(column).distinct().collect()}
+    written = {str(row[column]): run for row in rows.select(column).distinct().collect()}
     versions = posixpath.join(path, "versions")
     number = 1 + max(map(int, child_names(spark, versions)), default=0)
     listed = spark.createDataFrame(list((keep | written).items()), LIST).coalesce(1)
     listed.write.options(**_MARKED).json(posixpath.join(versions, f"{number:010d}"))
 
 
+def update_partitions(spark: SparkSession, path: str, rows: DataFrame, column: str) -> None:
+    """Make the table consist of ``rows``, writing only the partitions that differ.
+
+    ``rows`` are read several times, so they should come from files or a checkpoint.
+    """
+    current = partitions(spark, path)
+    if current is None:
+        return replace_partitions(spark, path, rows, column, keep={})
+    before = read_partitions(spark, path, rows.schema, column)
+    differing = rows.exceptAll(before).select(column).union(before.exceptAll(rows).select(column)).distinct()
+    changed = [row[column] for row in differing.collect()]  # at most one row for each partition
+    if changed:
+        names = set(map(str, changed))
+        replace_partitions(spark, path, rows.where(F.col(column).isin(*changed)), column,
+                           keep={value: run for value, run in current.items() if value not in names})
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
     """The table's current rows."""
     current = partitions(spark, path)

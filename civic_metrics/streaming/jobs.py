@@ -12,9 +12,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civic_metrics.functions.periods import at_midnight, month_start, quarter_label
 from civic_metrics.functions.text import TEST_PATTERN_DOLLAR_SUFFIX, equals_ci
@@ -28,6 +28,7 @@ from civic_metrics.schemas import CASE_EVENTS, PERMIT_EVENTS
 from civic_metrics.session import checkpoint_dir, output_path
 from civic_metrics.sources.sinks import write_table
 from civic_metrics.sources.tables import Tables, is_directory, read_or_empty, table_path
+from civic_metrics.sources.versions import read_partitions, update_partitions
 
 # Spark ignores files this much older than the newest one seen; its default of 7 days loses late files.
 MAX_FILE_AGE = "36500d"
@@ -67,7 +68,7 @@ def _source(spark, folder, table, schema, events_dir, files_per_trigger) -> Data
 
 # Version of the checkpointed state layouts; a new layout starts new checkpoints and tables
 # instead of failing on old ones.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _stream_home(spark: SparkSession, name: str, source: str) -> str:
@@ -76,12 +77,6 @@ def _stream_home(spark: SparkSession, name: str, source: str) -> str:
     return output_path(spark, "streams", f"{name}-{STATE_LAYOUT}-{tag}")
 
 
-def _static(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """A static join side computed once per run (reliable checkpoint), not once per micro-batch."""
-    checkpoint_dir(spark)
-    return df.checkpoint()
-
-
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -109,137 +104,102 @@ def stream_case_event_ingest(spark: SparkSession, folder: str, events_dir: str |
 
 
 # ---------------------------------------------------------------------------------------------
-# Monthly inspection counts
+# Counts that are completed with the reference tables of the moment
 # ---------------------------------------------------------------------------------------------
 
+def _counted(spark: SparkSession, home: str, events: DataFrame, event_id: str, keys: list[str]) -> DataFrame:
+    """Distinct events per ``keys``, over everything that has arrived: columns ``keys`` and ``events``.
+
+    A streaming aggregation without a watermark keeps the counts, so late events of any age are
+    counted. Each batch writes the counts it changed to a table partitioned by batch id, so a
+    replayed batch overwrites its own rows. Counts only grow: the largest one of a key is current.
+    """
+    table = posixpath.join(home, "counts")
+    counts = (events.select(event_id, *keys).dropDuplicates([event_id])
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("events")))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch.withColumn("batch_id", F.lit(batch_id)), table, partition_by=["batch_id"])
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(record), posixpath.join(home, "checkpoint"))
+    schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
+    return read_or_empty(spark, table, schema).groupBy(*keys).agg(F.max("events").alias("events"))
+
+
+def _monthly_table(spark: SparkSession, home: str, rows: DataFrame) -> DataFrame:
+    """Bring the job's monthly table up to date, writing only months that changed."""
+    table = posixpath.join(home, "monthly")
+    checkpoint_dir(spark)
+    update_partitions(spark, table, rows.checkpoint(), "month")
+    return read_partitions(spark, table, rows.schema, "month")
+
+
 def stream_monthly_inspections(spark: SparkSession, folder: str, start=None, as_of=None,
                                events_dir: str | None = None,
                                files_per_trigger: int | None = None) -> DataFrame:
     """Keep inspection-spawned event counts per month current as events arrive.
 
-    Events are de-duplicated, joined to the completed inspections of reported cases (read as they
-    stand), and counted per month by a streaming aggregation without a watermark, so late events
-    of any month update it. Each batch rewrites exactly the months it changed.
+    The stream counts events per inspection. Each run then joins these counts with the completed
+    inspections of reported cases as they stand, so an event may arrive before its inspection, and
+    an inspection that changes later takes its events along.
     """
     start, as_of = reporting_window(spark, start, as_of)
     t = Tables(spark, folder)
-    # Another reporting window needs its own counts, so it has its own state.
-    home = _stream_home(spark, "monthly_inspections", f"{events_dir or folder}|{start}|{as_of}")
-    table = posixpath.join(home, "monthly")
     events = _source(spark, folder, "case_events", CASE_EVENTS, events_dir, files_per_trigger)
-    spawned = (events.where((F.col("is_deleted") == 0)
-                            & (F.col("spawn_type") == SPAWNED_BY_INSPECTION))
-               .select("event_id", "spawn_id").dropDuplicates(["event_id"]))
-    inspected = _static(spark, completed_inspections(t.inspections)
-                        .where((F.col("inspected_at") >= at_midnight(start))
-                               & (F.col("inspected_at") <= at_midnight(as_of)))
-                        .join(reported_cases(t.cases, test_pattern=TEST_PATTERN_DOLLAR_SUFFIX)
-                              .select("case_id"), "case_id", "left_semi")
-                        .select(F.col("inspection_id").alias("spawn_id"), "inspected_at"))
-    counts = (spawned.join(inspected, "spawn_id")
-              .groupBy(month_start("inspected_at").alias("month"))
-              .agg(F.count(F.lit(1)).alias("inspections")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table, partition_by=["month"])
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert),
-         posixpath.join(home, "checkpoint"))
-    return read_or_empty(spark, table, "inspections BIGINT, month DATE").select(
-        "month", "inspections")
-
-
-# ---------------------------------------------------------------------------------------------
-# Initial hearings
-# ---------------------------------------------------------------------------------------------
-
-HEARING_COUNTS = "case_id BIGINT, event_at TIMESTAMP_NTZ, hearings BIGINT, batch_id BIGINT"
+    spawned = events.where((F.col("is_deleted") == 0) & (F.col("spawn_type") == SPAWNED_BY_INSPECTION)
+                           & F.col("spawn_id").isNotNull())
+    home = _stream_home(spark, "monthly_inspections", events_dir or folder)
+    counts = _counted(spark, home, spawned, "event_id", ["spawn_id"])
+    inspected = (completed_inspections(t.inspections)
+                 .where((F.col("inspected_at") >= at_midnight(start)) & (F.col("inspected_at") <= at_midnight(as_of)))
+                 .join(reported_cases(t.cases, test_pattern=TEST_PATTERN_DOLLAR_SUFFIX).select("case_id"),
+                       "case_id", "left_semi")
+                 .select(F.col("inspection_id").alias("spawn_id"), "inspected_at"))
+    monthly = counts.join(inspected, "spawn_id").groupBy(month_start("inspected_at").alias("month")).agg(
+        F.sum("events").alias("inspections"))
+    return _monthly_table(spark, posixpath.join(home, f"{start}-{as_of}"), monthly)
 
 
 def stream_initial_hearings(spark: SparkSession, folder: str, events_dir: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Maintain initial hearings per quarter while hearings arrive in any order.
 
-    A streaming aggregation counts distinct hearings per case and time. Each batch writes the counts
-    it changed to a table partitioned by batch id, so a replayed batch overwrites its own rows.
-    Counts only grow: the largest one of a case and time is current. The measure takes the earliest
-    time of each eligible case from them, so a late earlier hearing turns others into resets.
+    The stream counts hearings per case and time. The measure takes the earliest time of each
+    eligible case from these counts, so a late earlier hearing turns others into resets.
     """
     t = Tables(spark, folder)
-    home = _stream_home(spark, "initial_hearings", events_dir or folder)
-    table = posixpath.join(home, "counts")
     events = _source(spark, folder, "case_events", CASE_EVENTS, events_dir, files_per_trigger)
     hearing_types = t.event_types.where(F.col("type") == HEARING_TYPE).select("event_type_id")
-    counts = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
-              .join(hearing_types, "event_type_id", "left_semi")
-              .select("event_id", "case_id", "event_at")
-              .dropDuplicates(["event_id"])
-              .groupBy("case_id", "event_at").agg(F.count(F.lit(1)).alias("hearings")))
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch_id", F.lit(batch_id)), table, partition_by=["batch_id"])
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(record),
-         posixpath.join(home, "checkpoint"))
-    kept = read_or_empty(spark, table, HEARING_COUNTS)
+    hearings = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1))
+                .join(hearing_types, "event_type_id", "left_semi"))
+    home = _stream_home(spark, "initial_hearings", events_dir or folder)
+    counts = _counted(spark, home, hearings, "event_id", ["case_id", "event_at"])
     eligible = (reported_cases(t.cases).select("case_id")
                 .join(t.case_grid.select("case_id"), "case_id", "left_semi"))
-    initial = earliest_time_groups(kept, "case_id", "event_at", {"hearings": F.max("hearings")})
+    initial = earliest_time_groups(counts, "case_id", "event_at", {"hearings": F.max("events")})
     return (initial.join(eligible, "case_id", "left_semi")
             .groupBy(quarter_label("event_at").alias("yearqtr")).agg(F.sum("hearings").alias("value"))
             .withColumn("kpi_name", F.lit(NAME_INITIAL_HEARINGS)))
 
 
-# ---------------------------------------------------------------------------------------------
-# Permit issuance
-# ---------------------------------------------------------------------------------------------
-
-KEPT_ISSUES = "permit_event_id BIGINT, permit_id BIGINT, month DATE, batch_id BIGINT"
-
-
 def stream_permit_issuance(spark: SparkSession, folder: str, events_dir: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Issue events and distinct issued permits per month, kept current as events arrive.
 
-    Distinct issue events of historic-district permits are kept in a table partitioned by month
-    and batch; after each batch only the months it touched are recounted and rewritten.
+    The stream counts issue events per month and permit, whatever the permit's division; each run
+    picks the historic-district permits as they stand.
     """
     t = Tables(spark, folder)
-    home = _stream_home(spark, "permit_issuance", events_dir or folder)
-    kept_table = posixpath.join(home, "issue_events")
-    monthly_table = posixpath.join(home, "monthly")
     events = _source(spark, folder, "permit_events", PERMIT_EVENTS, events_dir, files_per_trigger)
-    historic = _static(spark, t.permit_grid.where(equals_ci("division", HISTORIC_DIVISION))
-                       .select("permit_id").distinct())
     issued = (events.where((F.col("is_deleted") == 0) & (F.col("is_complete") == 1)
                            & equals_ci("event_name", ISSUED_EVENT) & F.col("event_at").isNotNull())
-              .join(historic, "permit_id", "left_semi")
-              .select("permit_event_id", "permit_id", month_start("event_at").alias("month"))
-              .dropDuplicates(["permit_event_id"]))
-
-    def update_months(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if batch.isEmpty():
-                return
-            write_table(batch.withColumn("batch_id", F.lit(batch_id)), kept_table,
-                        partition_by=["month", "batch_id"])
-        finally:
-            batch.unpersist()
-        kept = spark.read.schema(KEPT_ISSUES).parquet(kept_table)
-        # Joining on the partition column prunes the read to the months this batch touched. Those
-        # are distinct calendar months, at most a few hundred, so broadcasting them is bounded;
-        # the broadcast is what lets Spark prune partitions at run time.
-        touched = kept.where(F.col("batch_id") == batch_id).select("month").distinct()
-        recount = (kept.join(F.broadcast(touched), "month", "left_semi").groupBy("month")
-                   .agg(F.count(F.lit(1)).alias("issued_events"),
-                        F.countDistinct("permit_id").alias("permits")))
-        write_table(recount, monthly_table, partition_by=["month"])
-
-    _run(issued.writeStream.outputMode("append").foreachBatch(update_months),
-         posixpath.join(home, "checkpoint"))
-    return read_or_empty(spark, monthly_table, "issued_events BIGINT, permits BIGINT, month DATE"
-                         ).select("month", "issued_events", "permits")
+              .withColumn("month", month_start("event_at")))
+    home = _stream_home(spark, "permit_issuance", events_dir or folder)
+    counts = _counted(spark, home, issued, "permit_event_id", ["month", "permit_id"])
+    historic = t.permit_grid.where(equals_ci("division", HISTORIC_DIVISION)).select("permit_id")
+    monthly = counts.join(historic, "permit_id", "left_semi").groupBy("month").agg(
+        F.sum("events").alias("issued_events"), F.count(F.lit(1)).alias("permits"))
+    return _monthly_table(spark, home, monthly)
 
 
 __all__ = ["read_stream", "stream_case_event_ingest", "stream_monthly_inspections",

@@ -45,10 +45,11 @@ def test_reset_risk_learns_a_planted_signal(spark):
         day = dt.datetime(2013, 1, 1) + dt.timedelta(days=int(i % 1000))
         reset = float(rng.random() < (0.8 if district == "A" else 0.1))
         rows.append((i, i, day, day.date(), reset, float(rng.integers(0, 200)),
-                     float(rng.integers(0, 5)), district, "BLGT", "Pending", 9.0))
+                     float(rng.integers(0, 5)), district, "BLGT", "Pending", 9.0, "Delivered", 14.0, 1.0))
     schema = ("event_id BIGINT, case_id BIGINT, event_at TIMESTAMP_NTZ, hearingdate DATE, "
               "label DOUBLE, wait_days DOUBLE, prior_inspections DOUBLE, district STRING, "
-              "case_type STRING, inspection_result STRING, hour DOUBLE")
+              "case_type STRING, inspection_result STRING, hour DOUBLE, notice_result STRING, "
+              "notice_days DOUBLE, reinspected DOUBLE")
     features = spark.createDataFrame(rows, schema)
     scored = risk.reset_risk(features, dt.date(2015, 1, 1))
     held_out = scored.collect()
@@ -64,3 +65,21 @@ def test_reset_risk_on_extract_is_calibrated(spark, data_dir):
     assert stats["n"] > 0
     # Predicted risk on held-out hearings tracks the observed reset share.
     assert abs(stats["mean_risk"] - stats["rate"]) < 0.1
+
+
+def test_reset_risk_ranks_held_out_hearings(spark, data_dir):
+    """A hearing that was reset has the higher risk in well over half of all pairs."""
+    rows = jobs.hearing_reset_risk_model(spark, os.path.join(data_dir, "sf0.1")).select("reset", "risk").toPandas()
+    reset, held = rows.risk[rows.reset == 1].to_numpy(), rows.risk[rows.reset == 0].to_numpy()
+    assert len(reset) > 100 and (reset[:, None] > held).mean() > 0.65
+
+
+def test_forecast_leaves_out_unfinished_quarters_and_short_series(spark):
+    rows = [("a", f"{2014 + q // 4} Q{q % 4 + 1}", float(q)) for q in range(8)] + [("a", "2016 Q1", 900.0), ("a", "2016 Q2", 5.0)]
+    rows += [("b", "2015 Q3", 1.0), ("b", "2015 Q4", 100.0)]
+    table = spark.createDataFrame(rows, "index STRING, yearqtr STRING, value DOUBLE")
+    found = {(r["index"], r["yearqtr"]): (round(r["forecast"], 6), r["points"]) for r in measure_forecast(
+        table, horizon=1, as_of=dt.date(2016, 3, 30)).collect()}
+    assert found == {("a", "2016 Q1"): (8.0, 8), ("b", "2016 Q1"): (50.5, 2)}
+    complete = measure_forecast(table.where("index = 'a'"), horizon=1, as_of=dt.date(2016, 3, 31)).first()
+    assert (complete["yearqtr"], complete["points"]) == ("2016 Q2", 9)

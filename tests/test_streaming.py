@@ -159,3 +159,30 @@ def test_late_file_with_an_old_date_counts(stream_spark, data_dir, tmp_path):
     assert streamed == _rows(jobs.monthly_inspection_counts(spark, folder))
     shorter = _rows(jobs.stream_monthly_inspections(spark, folder, as_of="2013-12-31", events_dir=str(landing)))
     assert 0 < len(shorter) < len(streamed)
+
+
+@pytest.mark.parametrize("job, batch_job, events, late_table", [
+    (jobs.stream_monthly_inspections, jobs.monthly_inspection_counts, "case_events", "inspections"),
+    (jobs.stream_permit_issuance, None, "permit_events", "permit_grid"),
+])
+def test_events_may_arrive_before_what_they_belong_to(stream_spark, data_dir, tmp_path, job, batch_job, events, late_table):
+    """Half of the inspections, or of the permits' summary rows, are added after the first run."""
+    spark = stream_spark
+    folder, extract, landing = os.path.join(data_dir, "sf0.001"), tmp_path / "extract", tmp_path / "landing"
+    extract.mkdir()
+    landing.mkdir()
+    for name in os.listdir(folder):
+        os.symlink(os.path.join(folder, name), extract / name)
+    os.symlink(os.path.join(folder, f"{events}.parquet"), landing / "all.parquet")
+    os.unlink(extract / f"{late_table}.parquet")
+    rows = spark.read.parquet(os.path.join(folder, f"{late_table}.parquet"))
+    _deliver(rows.where(F.col(rows.columns[0]) % 2 == 0), tmp_path / "half", extract / f"{late_table}.parquet")
+    first = _rows(job(spark, str(extract), events_dir=str(landing)))
+    os.unlink(extract / f"{late_table}.parquet")
+    os.symlink(os.path.join(folder, f"{late_table}.parquet"), extract / f"{late_table}.parquet")
+    spark.catalog.clearCache()
+    second = _rows(job(spark, str(extract), events_dir=str(landing)))
+    assert sum(row[1] for row in first) < sum(row[1] for row in second)
+    spark.conf.set("civic_metrics.output.dir", str(tmp_path / "fresh"))
+    expected = batch_job(spark, folder) if batch_job else job(spark, folder)
+    assert second == _rows(expected)
