@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a column that tells all rows apart and stays the same when they are read again.
+
+    For tables read from Parquet files it is the row's file and its place in there. Other tables are
+    written first.
+    """
+    try:
+        return docs.select("*", F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias(key))
+    except AnalysisException:
+        return staged(docs.withColumn(key, F.expr("uuid()")), "keyed-rows")
+
+
 def id_hash(column: str = "doc_id") -> Column:
     """CRC-32 of the id written as text; a null id hashes like the empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))

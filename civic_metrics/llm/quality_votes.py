@@ -4,6 +4,11 @@ Each rule votes only on what it knows: a text full of symbols is bad, but one wi
 not be good. Expectation maximisation over all documents estimates, without labels, how often each
 rule's votes are right. A text is kept if its posterior probability of being good reaches one half.
 
+Rules for good and for bad texts can both speak, as for prose with a refrain. The rule that more
+often contradicts the others then weighs less. A vote never counts for its opposite, though: every
+rule is taken to be right more often than not (``LEAST_ACCURACY``), so a text that only rules against
+it speak on is never kept.
+
 The votes of all documents are counted by pattern first; there are at most ``2 ** len(RULES)``
 patterns, whatever the number of documents, and only these counts reach the driver.
 
@@ -30,8 +35,9 @@ MAX_REPEATED_PERCENT = 30
 # What each rule votes when it speaks: "-" for bad, "+" for good. ``measures_of`` has the tests.
 RULES = {
     "symbols": "-", "duplicate_lines": "-", "capitals": "-", "doubled_words": "-",
-    "exclamations": "-", "odd_word_length": "-", "prose": "+",
+    "exclamations": "-", "odd_word_length": "-", "sentences": "+", "varied_words": "+",
 }
+LEAST_ACCURACY = 0.55
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -47,6 +53,7 @@ def measures_of(text: bytes) -> tuple[list[int], str]:
     symbol_share = symbols / max(1, characters)
     capital_share = counts[65:91].sum() / max(1, counts[65:91].sum() + counts[97:123].sum())
     doubled_share = (keys[1:] == keys[:-1]).sum() / n
+    plain = symbol_share < 0.01 and capital_share < 0.3 and counts[33] < 0.05 * n
     speaks = {
         "symbols": symbol_share >= 0.04,
         "duplicate_lines": lines >= 0.5 * (1 + counts[10]),
@@ -54,8 +61,8 @@ def measures_of(text: bytes) -> tuple[list[int], str]:
         "doubled_words": doubled_share >= 0.15,
         "exclamations": counts[33] >= 0.3 * n,
         "odd_word_length": not 2.5 <= characters / n <= 15,
-        "prose": (symbol_share < 0.01 and capital_share < 0.3 and doubled_share < 0.05
-                  and counts[33] < 0.05 * n and 0.01 * n <= counts[46] <= 0.3 * n),
+        "sentences": plain and doubled_share < 0.05 and 0.01 * n <= counts[46] <= 0.3 * n,
+        "varied_words": plain and len(set(words)) >= 0.4 * min(n, 500),
     }
     return values, "".join(vote if speaks[rule] else "0" for rule, vote in RULES.items())
 
@@ -77,7 +84,7 @@ def good_probability(patterns: dict[str, int], *, share_good: float = 0.5, accur
         good = 1.0 / (1.0 + np.exp(-np.clip(prior + votes @ np.log(right / (1 - right)), -50, 50)))
         agrees = np.where(votes > 0, good[:, None], np.where(votes < 0, 1 - good[:, None], 0))
         # Ten votes' worth of the first guess keep a rule that rarely speaks near it.
-        update = ((weight @ agrees + 10 * accuracy) / (weight @ np.abs(votes) + 10)).clip(0.05, 0.99)
+        update = ((weight @ agrees + 10 * accuracy) / (weight @ np.abs(votes) + 10)).clip(LEAST_ACCURACY, 0.99)
         if np.abs(update - right).max() < 1e-9:
             break
         right = update
