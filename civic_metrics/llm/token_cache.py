@@ -2,7 +2,8 @@
 
 A token never spans from a printing character to a following space, so a text can be cut in front
 of such spaces and its parts encoded separately. Parts repeat a lot within and between texts; their
-ids are kept as little-endian 32-bit integers and joined.
+ids are kept as little-endian 32-bit integers and joined. Some tokenizers drop all white space and
+ignore case; for them the parts are simply the lower-case words.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 CACHED_PARTS = 800_000
+CACHED_WORDS = 1_200_000
 TEXTS_AT_ONCE = 200
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -44,6 +46,7 @@ class TextEncoder:
         # Some tokenizers drop white space, others make it part of the following token.
         self._space = "" if self._ids(["a b"])[0] == b"".join(self._ids(["a", "b"])) else " "
         self._newline = self._ids(["\n"])[0]
+        self._only_words = not self._space and self._ids(["A\t\n\v\f\rB"]) == self._ids(["a b"])
         self._forget()
 
     def _forget(self) -> None:
@@ -51,6 +54,7 @@ class TextEncoder:
         self._parts: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
         self._stems: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
         self._tails: dict[str, bytes] = {"": b""}
+        self._words: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -101,8 +105,25 @@ class TextEncoder:
             parts[part] = ids + self._tails[tail]
         parts.update(zip(rest, self._ids([space + part for part in rest]), strict=True))
 
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        """Like ``encode`` for a tokenizer that sees lower-case words only."""
+        encoded: list[bytes] = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self._words) > CACHED_WORDS:
+                self._forget()
+            # Bytes are cut at ASCII white space and lowered from A to Z only, which is always safe.
+            split = [text.encode().lower().split() for text in texts[start:start + TEXTS_AT_ONCE]]
+            missing = {word: word.decode() for word in set(chain.from_iterable(split)).difference(self._words)}
+            if missing:
+                self._learn(set(missing.values()), "")
+                self._words.update(zip(missing, map(self._parts[""].pop, missing.values()), strict=True))
+            encoded += [b"".join(map(self._words.__getitem__, words)) for words in split]
+        return encoded
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        if self._only_words:
+            return self._encode_words(texts)
         encoded: list[bytes] = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             if sum(map(len, self._parts.values())) > CACHED_PARTS:
