@@ -19,6 +19,7 @@ from civic_metrics.plans import (
     analyses, case_flow, enforcement, measures, permits, places, publish, quality, risk)
 from civic_metrics.plans.forecast import measure_forecast as forecast
 from civic_metrics.plans.ingest import monthly_series, snapshot_tables
+from civic_metrics.plans.records import measure_records
 from civic_metrics.schemas import (
     DEMOLITIONS, ENFORCEMENT_TABLES, MEASURE_SOURCES, PERMIT_TABLES, SOURCE_TABLES)
 from civic_metrics.session import checkpoint_dir, output_path
@@ -27,6 +28,7 @@ from civic_metrics.sources.monthly import load_monthly_files
 from civic_metrics.sources.open_data import type_demolitions
 from civic_metrics.sources.sinks import export_records_csv, read_records_csv, write_table
 from civic_metrics.sources.tables import Tables, read_table, table_path
+from civic_metrics.sources.versions import read_partitions, replace_partitions
 from civic_metrics.streaming.jobs import (
     stream_case_event_ingest, stream_initial_hearings, stream_monthly_inspections,
     stream_permit_issuance)
@@ -468,6 +470,16 @@ def publish_measures(spark: SparkSession, folder: str, start=None, as_of=None) -
     return publish.publish(spark, table, _out(spark, "measures"))
 
 
+def publish_measure_records(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """Publish the records behind every measure value, separated by index, in place of earlier ones."""
+    start, as_of = window(spark, start, as_of)
+    checkpoint_dir(spark)
+    rows = measure_records(Tables(spark, folder), start, as_of).checkpoint()
+    target = _out(spark, "measure_records")
+    replace_partitions(spark, target, rows, "index", keep={})
+    return read_partitions(spark, target, rows.schema, "index")
+
+
 def refresh_measures_incremental(spark: SparkSession, folder: str, start=None,
                                  as_of=None) -> DataFrame:
     """Bring the published measure table up to date, rewriting only indexes that changed."""

@@ -84,13 +84,9 @@ def dataset_first_inspections(cases: DataFrame, inspections: DataFrame) -> DataF
         F.col("age").alias("ageindays"))
 
 
-def inspection_events(cases: DataFrame, inspections: DataFrame, case_events: DataFrame,
-                      test_pattern: str = TEST_PATTERN_DOLLAR_SUFFIX) -> DataFrame:
-    """Completed inspections of reported cases, once per live event they spawned.
-
-    An inspection with two spawned events appears twice; the event need not be complete.
-    Columns: ``numstring, location, d_insp, eventname``.
-    """
+def spawned_inspections(cases: DataFrame, inspections: DataFrame, case_events: DataFrame,
+                        test_pattern: str = TEST_PATTERN_DOLLAR_SUFFIX) -> DataFrame:
+    """Completed inspections of reported cases joined to each live event they spawned."""
     spawned = drop_repeats(
         live(case_events).where(F.col("spawn_type") == SPAWNED_BY_INSPECTION)
         .select("event_id", "spawn_id", "event_name"), "event_id")
@@ -98,7 +94,16 @@ def inspection_events(cases: DataFrame, inspections: DataFrame, case_events: Dat
     picked = reported_cases(cases, REPORTED_DIVISION, test_pattern).select(
         "case_id", "case_number", "location")
     linked = insp.join(spawned, insp.inspection_id == spawned.spawn_id)
-    return linked.join(picked, "case_id").select(
+    return linked.join(picked, "case_id")
+
+
+def inspection_events(cases: DataFrame, inspections: DataFrame, case_events: DataFrame) -> DataFrame:
+    """Completed inspections of reported cases, once per live event they spawned.
+
+    An inspection with two spawned events appears twice; the event need not be complete.
+    Columns: ``numstring, location, d_insp, eventname``.
+    """
+    return spawned_inspections(cases, inspections, case_events).select(
         F.col("case_number").alias("numstring"), "location",
         F.col("inspected_at").alias("d_insp"), F.col("event_name").alias("eventname"))
 

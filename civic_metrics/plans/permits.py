@@ -44,6 +44,14 @@ def without_review(permits: DataFrame, permit_events: DataFrame, permit_meetings
     return exclude_having(no_meeting, permit_events, "permit_id", returned)
 
 
+def staff_issues(permits: DataFrame, permit_grid: DataFrame, permit_events: DataFrame,
+                 permit_meetings: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """Staff-approved permits joined to each of their distinct issue events."""
+    candidates = without_review(historic_permits(permits, permit_grid, case_sensitive=case_sensitive),
+                                permit_events, permit_meetings, case_sensitive)
+    return candidates.join(issue_events(permit_events, case_sensitive), "permit_id")
+
+
 def dataset_staff_permits(permits: DataFrame, permit_grid: DataFrame, permit_events: DataFrame,
                           permit_meetings: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Staff-approved permits, one row per distinct issue event.
@@ -52,10 +60,7 @@ def dataset_staff_permits(permits: DataFrame, permit_grid: DataFrame, permit_eve
     ``case_sensitive=True`` compares exactly instead. ``daystoapprove`` counts midnights from
     filing to issue; negatives are kept here.
     """
-    candidates = without_review(historic_permits(permits, permit_grid, case_sensitive=case_sensitive),
-                                permit_events, permit_meetings, case_sensitive)
-    rows = candidates.join(issue_events(permit_events, case_sensitive), "permit_id")
-    return rows.select(
+    return staff_issues(permits, permit_grid, permit_events, permit_meetings, case_sensitive).select(
         "num",
         F.col("num_string").alias("numstring"),
         F.col("ref_code").alias("refcode"),

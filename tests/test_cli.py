@@ -9,7 +9,7 @@ def test_job_names():
     names = job_names()
     assert "kpi_days_to_first_inspection" in names and "stream_initial_hearings" in names
     assert "read_table" not in names and "window" not in names
-    assert len(names) == 78
+    assert len(names) == 79
 
 
 def test_runner_saves_a_job_result(data_dir, tmp_path):
