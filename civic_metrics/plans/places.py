@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.periods import as_date, date_lit
 from civic_metrics.operators.components import connected_components
 from civic_metrics.operators.joins import join_spread
-from civic_metrics.operators.nearby import cell, cells_around, has_place
+from civic_metrics.operators.nearby import cell, cells_around, has_place, join_cells
 from civic_metrics.plans.enforcement import live
 from civic_metrics.session import checkpoint_dir
 from civic_metrics.sources.open_data import type_demolitions
@@ -73,17 +73,19 @@ def blight_hotspots(cases: DataFrame, as_of: dt.date, distance: float = HOT_SPOT
              .withColumn("place", F.struct("x", "y")))
 
     def near(others: DataFrame, asking: DataFrame, *columns: str) -> DataFrame:
-        """Pairs of places within the distance; ``asking`` gives ``spot`` and ``columns``."""
-        asked = asking.select(F.col("place").alias("spot"), *columns, F.explode(cells_around(**grid)).alias("cell"))
-        apart = F.sqrt(F.pow(F.col("x") - F.col("spot.x"), 2) + F.pow(F.col("y") - F.col("spot.y"), 2))
-        return join_spread(others.withColumn("cell", cell(**grid)), asked, "cell", "place").where(apart <= distance)
-
-    around = near(spots, spots.where("new > 0")).groupBy("spot").agg(F.sum("new").alias("new_near"), F.sum("old").alias("old_near"))
+        """Pairs of places within the distance; ``asking`` gives ``spot_x``, ``spot_y`` and ``columns``."""
+        asked = asking.select(F.col("x").alias("spot_x"), F.col("y").alias("spot_y"), *columns,
+                              F.explode(cells_around(**grid)).alias("cell"))
+        apart = F.sqrt(F.pow(F.col("x") - F.col("spot_x"), 2) + F.pow(F.col("y") - F.col("spot_y"), 2))
+        return join_cells(others.withColumn("cell", cell(**grid)), asked, "place").where(apart <= distance)
+
+    around = (near(spots.select("x", "y", "place", "new", "old"), spots.where("new > 0")).groupBy("spot_x", "spot_y")
+              .agg(F.sum("new").alias("new_near"), F.sum("old").alias("old_near")))
     hot = around.where((F.col("new_near") >= at_least) & (F.col("new_near") >= 2 * F.col("old_near")))
     side = distance / 1.4143  # a little more than the root of 2, so that no diagonal is too long
     spark = cases.sparkSession
     checkpoint_dir(spark)
-    hot = (spots.join(hot.select(F.col("spot").alias("place")), "place", "left_semi")
+    hot = (spots.join(hot.select(F.col("spot_x").alias("x"), F.col("spot_y").alias("y")), ["x", "y"], "left_semi")
            .withColumn("block", cell(x=side, y=side)).checkpoint())
     blocks = hot.groupBy("block").agg(F.min("first_case").alias("id"))
     named = hot.join(blocks, "block")
