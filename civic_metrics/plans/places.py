@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions.periods import as_date, date_lit
 from civic_metrics.operators.components import connected_components
-from civic_metrics.operators.joins import join_spread
 from civic_metrics.operators.nearby import cell, cells_around, has_place, join_cells
 from civic_metrics.plans.enforcement import live
 from civic_metrics.session import checkpoint_dir
@@ -38,7 +37,7 @@ def cases_around_demolitions(demolitions_raw: DataFrame, cases: DataFrame, dista
                            F.explode(cells_around(**grid)).alias("cell"))
     apart = F.sqrt(F.pow(F.col("x") - F.col("site_x"), 2) + F.pow(F.col("y") - F.col("site_y"), 2))
     later = F.col("day") - F.col("site_day")
-    found = (join_spread(filed.withColumn("place", F.struct("x", "y", "day")), reached, "cell", "place")
+    found = (join_cells(filed.withColumn("place", F.struct("x", "y", "day")), reached, "place")
              .where((apart <= distance) & (F.abs(later) <= days) & (later != 0))
              .groupBy("record_id").agg(F.sum(F.when(later < 0, F.col("cases"))).alias("before"),
                                        F.sum(F.when(later > 0, F.col("cases"))).alias("after")))

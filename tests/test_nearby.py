@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from civic_metrics import schemas
 from civic_metrics.operators.nearby import deal_cells, join_cells
+from civic_metrics.plans import places
 
 
 @pytest.fixture(scope="module")
@@ -19,3 +21,11 @@ def test_asking_rows_are_repeated_in_crowded_cells_only(cells, crowd, rows):
     assert deal_cells(*cells, "point", crowd)[1].count() == rows
     pairs = join_cells(*cells, "point", crowd)
     assert pairs.count() == pairs.distinct().count() == 10 * 300 + 10 * 30
+
+
+def test_cases_and_demolitions_are_merged_and_not_held_whole(spark, capsys):
+    cases = spark.createDataFrame([], schemas.SOURCE_TABLES["cases"][0])
+    demolitions = spark.createDataFrame([], schemas.SOURCE_TABLES["demolitions"][0])
+    places.cases_around_demolitions(demolitions, cases).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [cell" in line and "_part" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
