@@ -22,6 +22,12 @@ def has_place(x: str = "x", y: str = "y") -> Column:
     return finite[0] & finite[1] & ((F.col(x) != 0) | (F.col(y) != 0))
 
 
+def apart(x: str, y: str, other_x: str, other_y: str) -> Column:
+    """The straight-line distance between two places."""
+    across, along = F.col(x) - F.col(other_x), F.col(y) - F.col(other_y)
+    return F.sqrt(across * across + along * along)  # products cost less than powers
+
+
 def cell(**sizes: float) -> Column:
     """The grid cell of a row; ``sizes`` gives each column's cell length."""
     return F.struct(*(F.floor(F.col(name) / size).alias(name) for name, size in sizes.items()))

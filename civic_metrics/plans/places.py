@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions.periods import as_date, date_lit
 from civic_metrics.operators.components import connected_components
-from civic_metrics.operators.nearby import cell, cells_around, has_place, join_cells
+from civic_metrics.operators.nearby import apart, cell, cells_around, has_place, join_cells
 from civic_metrics.plans.enforcement import live
 from civic_metrics.session import checkpoint_dir
 from civic_metrics.sources.open_data import type_demolitions
@@ -35,10 +35,9 @@ def cases_around_demolitions(demolitions_raw: DataFrame, cases: DataFrame, dista
              .withColumn("cell", cell(**grid)))
     reached = sites.select("record_id", *(F.col(name).alias(f"site_{name}") for name in grid),
                            F.explode(cells_around(**grid)).alias("cell"))
-    apart = F.sqrt(F.pow(F.col("x") - F.col("site_x"), 2) + F.pow(F.col("y") - F.col("site_y"), 2))
     later = F.col("day") - F.col("site_day")
     found = (join_cells(filed.withColumn("place", F.struct("x", "y", "day")), reached, "place")
-             .where((apart <= distance) & (F.abs(later) <= days) & (later != 0))
+             .where((apart("x", "y", "site_x", "site_y") <= distance) & (F.abs(later) <= days) & (later != 0))
              .groupBy("record_id").agg(F.sum(F.when(later < 0, F.col("cases"))).alias("before"),
                                        F.sum(F.when(later > 0, F.col("cases"))).alias("after")))
     return sites.join(found, "record_id", "left").select(
@@ -75,8 +74,8 @@ def blight_hotspots(cases: DataFrame, as_of: dt.date, distance: float = HOT_SPOT
         """Pairs of places within the distance; ``asking`` gives ``spot_x``, ``spot_y`` and ``columns``."""
         asked = asking.select(F.col("x").alias("spot_x"), F.col("y").alias("spot_y"), *columns,
                               F.explode(cells_around(**grid)).alias("cell"))
-        apart = F.sqrt(F.pow(F.col("x") - F.col("spot_x"), 2) + F.pow(F.col("y") - F.col("spot_y"), 2))
-        return join_cells(others.withColumn("cell", cell(**grid)), asked, "place").where(apart <= distance)
+        return join_cells(others.withColumn("cell", cell(**grid)), asked, "place").where(
+            apart("x", "y", "spot_x", "spot_y") <= distance)
 
     around = (near(spots.select("x", "y", "place", "new", "old"), spots.where("new > 0")).groupBy("spot_x", "spot_y")
               .agg(F.sum("new").alias("new_near"), F.sum("old").alias("old_near")))
